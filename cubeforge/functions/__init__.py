@@ -14,7 +14,7 @@ from cubeforge.functions.measures import (
     measure_by_name,
     now_is_positive,
 )
-from cubeforge.functions.text import append_suffix, fold_key, name_matches
+from cubeforge.functions.text import append_suffix, fold_key, name_matches, strip_blanks
 
 __all__ = [
     "append_suffix",
@@ -28,4 +28,5 @@ __all__ = [
     "now_is_positive",
     "quarter_of",
     "semester_of",
+    "strip_blanks",
 ]

@@ -12,8 +12,14 @@ def fold_key(column: Column | str) -> Column:
     Used wherever a name is compared without regard to case or stray blanks:
     channels, categories, role names, fetch and edit kinds.
     """
+    return F.lower(strip_blanks(column))
+
+
+def strip_blanks(column: Column | str) -> Column:
+    """Remove white space (any Unicode space, tabs, line breaks) around a
+    value; NULL stays NULL."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def name_matches(column: Column | str, name: str) -> Column:

@@ -142,6 +142,17 @@ def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> t
     return read_clean_lines(spark, clean_path), spark.read.parquet(quarantine_path)
 
 
+CLEAN_SCHEMA = (
+    "sales_order_number string, line_number int, measure_group string, order_date date, "
+    "ship_date date, order_year int, order_semester int, product_key bigint, employee_key bigint, "
+    "order_quantity int, sales_amount decimal(18,2), load_ts timestamp"
+)
+
+
 def read_clean_lines(spark, path: str) -> DataFrame:
-    """Read a clean fact written by :func:`load_order_lines`, columns in order."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    """Read a clean fact written by :func:`load_order_lines`, columns in order.
+
+    The schema is given, not inferred, so partition columns keep their types
+    and no file footer is read to plan the scan.
+    """
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)

@@ -131,8 +131,9 @@ def lines_by_category(clean: DataFrame, products: DataFrame, keys: Sequence[str]
     return joined.groupBy("category", *keys).agg(*readd_measures(measures))
 
 
-def sales_cube_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per clean line with the attributes and measures of the cube.
+def sales_cube_fact(clean: DataFrame, products: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per clean line with the attributes and measures of the cube,
+    plus the clean columns named in ``extra``.
 
     Lines are never dropped for a missing dimension row: the product join is
     a left join and an unknown product gets a NULL category.
@@ -151,4 +152,5 @@ def sales_cube_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
         "order_quantity",
         F.when(F.col("measure_group") == INTERNET, F.col("sales_amount")).alias("internet_sales"),
         F.when(F.col("measure_group") == RESELLER, F.col("sales_amount")).alias("reseller_sales"),
+        *extra,
     )
