@@ -1,9 +1,9 @@
 """Reference SQL for the jobs, as a second statement of what they return.
 
 Each ``sql/<job>.sql`` file is written for DuckDB over the source tables
-registered as views under their table names.  ``{clean_lines}`` and
-``{catalog_lines}`` stand for the shared common-table expressions of the
-files of those names.  The test
+registered as views under their table names.  ``{clean_lines}``,
+``{catalog_lines}``, ``{employee_tree}`` and ``{audit_builds}`` stand for the
+shared common-table expressions of the files of those names.  The test
 suite runs the SQL and compares its rows with the Spark job's.
 """
 
@@ -13,7 +13,7 @@ from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
 # Shared common-table-expression fragments, referenced as {name} in job SQL.
-_FRAGMENTS = ("clean_lines", "catalog_lines")
+_FRAGMENTS = ("clean_lines", "catalog_lines", "employee_tree", "audit_builds")
 
 
 def reference_sql(name: str) -> str:

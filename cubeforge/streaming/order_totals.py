@@ -76,44 +76,51 @@ def prepared_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _line_state_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Redo the clean-load decision of one line key and emit the change."""
-    if state.exists:
-        ts, prints, ok, group, day, cents, qty = state.get
-        prints = list(prints)
-    else:
-        ts, prints, ok, group, day, cents, qty = None, [], False, None, None, None, None
-    old = (ok, group, day, cents, qty)
-    latest_rows = {}
-    for pdf in batches:
-        top = pdf["ts"].max()
-        if ts is not None and top < ts:
-            continue
-        if ts is None or top > ts:
-            ts, prints, latest_rows = int(top), [], {}
-        for row in pdf[pdf["ts"] == top].itertuples(index=False):
-            latest_rows[row.print] = row
-    new_prints = [p for p in latest_rows if p not in prints]
-    if new_prints:
-        prints = prints + new_prints
-        if len(prints) == 1:
-            row = latest_rows[prints[0]]
-            ok = bool(row.valid)
-            group, day = row.group, row.day
-            cents = None if pd.isna(row.cents) else int(row.cents)
-            qty = int(row.qty)
+def _state_updater():
+    """The per-key update, built here so that Spark ships it to Python
+    workers by value."""
+    columns = [f.name for f in DELTA_SCHEMA.fields]
+
+    def _line_state_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        """Redo the clean-load decision of one line key and emit the change."""
+        if state.exists:
+            ts, prints, ok, group, day, cents, qty = state.get
+            prints = list(prints)
         else:
-            ok, group, day, cents, qty = False, None, None, None, None
-    state.update((ts, prints, ok, group, day, cents, qty))
-    out = []
-    if (ok, group, day, cents, qty) != old:
-        if old[0]:
-            _, g, d, c, q = old
-            out.append((g, d, -(c or 0), -(0 if c is None else 1), -q, -1))
-        if ok:
-            out.append((group, day, cents or 0, 0 if cents is None else 1, qty, 1))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
+            ts, prints, ok, group, day, cents, qty = None, [], False, None, None, None, None
+        old = (ok, group, day, cents, qty)
+        latest_rows = {}
+        for pdf in batches:
+            top = pdf["ts"].max()
+            if ts is not None and top < ts:
+                continue
+            if ts is None or top > ts:
+                ts, prints, latest_rows = int(top), [], {}
+            for row in pdf[pdf["ts"] == top].itertuples(index=False):
+                latest_rows[row.print] = row
+        new_prints = [p for p in latest_rows if p not in prints]
+        if new_prints:
+            prints = prints + new_prints
+            if len(prints) == 1:
+                row = latest_rows[prints[0]]
+                ok = bool(row.valid)
+                group, day = row.group, row.day
+                cents = None if pd.isna(row.cents) else int(row.cents)
+                qty = int(row.qty)
+            else:
+                ok, group, day, cents, qty = False, None, None, None, None
+        state.update((ts, prints, ok, group, day, cents, qty))
+        out = []
+        if (ok, group, day, cents, qty) != old:
+            if old[0]:
+                _, g, d, c, q = old
+                out.append((g, d, -(c or 0), -(0 if c is None else 1), -q, -1))
+            if ok:
+                out.append((group, day, cents or 0, 0 if cents is None else 1, qty, 1))
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+    return _line_state_update
 
 
 def line_deltas(raw_stream: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def line_deltas(raw_stream: DataFrame) -> DataFrame:
         prepared_rows(raw_stream)
         .groupBy(*LINE_KEY)
         .applyInPandasWithState(
-            _line_state_update, DELTA_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
+            _state_updater(), DELTA_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
         )
     )
 
