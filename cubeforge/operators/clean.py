@@ -7,12 +7,20 @@ channels typed in other case or with blanks.  The load keeps, per line key
 ``load_ts``; a key whose latest version is ambiguous or invalid has no clean
 line and lands in quarantine instead.
 
-Plan shape: one hash aggregation on the line key resolves every key.  It keeps
-the greatest and the least row at the latest ``load_ts`` (``max`` of
-``(load_ts, row)`` and ``min`` of ``(-load_ts, row)``); the two differ exactly
-when several distinct rows share that ``load_ts``.  Both are algebraic
-aggregates, so Spark combines them map-side before the shuffle: a line
-redelivered millions of times costs one row per task, not one hot reducer.
+Plan shape: one hash aggregation on the line key resolves every key.  Each
+raw row is reduced to its ``load_ts``, a 96-bit fingerprint of the whole row
+and the few columns the fact keeps, so long comments never cross the
+shuffle.  The aggregation keeps the greatest and the least fingerprint at the
+latest ``load_ts`` (``max`` of ``(load_ts, fingerprint, kept columns)`` and
+``min`` of ``(-load_ts, fingerprint)``); the two differ exactly when several
+distinct rows share that ``load_ts``.  Both are algebraic aggregates, so
+Spark combines them map-side before the shuffle: a line redelivered millions
+of times costs one row per task, not one hot reducer.
+
+The fingerprint hashes every column together with a NULL flag per column,
+so rows that differ only in where a NULL sits get different fingerprints.
+Two distinct rows of one key and one ``load_ts`` would have to collide on
+both a 64-bit and a 32-bit hash to be taken for one row.
 """
 
 from __future__ import annotations
@@ -34,10 +42,25 @@ CLEAN_COLUMNS = [
 ]
 
 
+# Raw columns the clean fact keeps from a line's latest version.
+KEPT_COLUMNS = [
+    "channel", "order_date", "ship_date", "product_key", "employee_key", "order_quantity", "sales_amount",
+]
+
+
 def _payload_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in LINE_KEY and c != "load_ts"]
 
 
+def row_fingerprint(columns: list[str]) -> Column:
+    """A 96-bit fingerprint of ``columns``: a 64-bit and a 32-bit hash over
+    every value and its NULL flag."""
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
+
+
 def is_valid_line(order_date: Column, channel: Column) -> Column:
     """A raw row is loadable if it has an order date and a known channel."""
     return order_date.isNotNull() & fold_key(channel).isin("internet", "reseller")
@@ -46,18 +69,16 @@ def is_valid_line(order_date: Column, channel: Column) -> Column:
 def resolve_line_versions(raw: DataFrame) -> DataFrame:
     """One row per line key with its latest version and whether it is usable.
 
-    Columns: the key, ``latest`` (struct of ``load_ts`` and every other raw
-    column, the greatest row at the latest ``load_ts``), ``ambiguous`` (several
-    distinct rows share that ``load_ts``) and ``valid`` (the latest row has an
-    order date and a known channel).
+    Columns: the key, ``latest`` (struct of ``load_ts``, the row fingerprint
+    and the kept columns of the greatest row at the latest ``load_ts``),
+    ``ambiguous`` (several distinct rows share that ``load_ts``) and ``valid``
+    (the latest row has an order date and a known channel).
     """
-    payload = _payload_columns(raw)
-    hi = F.max(F.struct(F.col("load_ts"), *[F.col(c) for c in payload])).alias("latest")
-    lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), *[F.col(c) for c in payload])).alias("lowest")
-    resolved = raw.groupBy(*LINE_KEY).agg(hi, lo)
-    same = F.struct(*[F.col(f"latest.{c}") for c in payload]).eqNullSafe(
-        F.struct(*[F.col(f"lowest.{c}") for c in payload])
-    )
+    fingerprint = row_fingerprint(_payload_columns(raw))
+    hi = F.max(F.struct(F.col("load_ts"), fingerprint.alias("fp"), *[F.col(c) for c in KEPT_COLUMNS]))
+    lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), fingerprint.alias("fp")))
+    resolved = raw.groupBy(*LINE_KEY).agg(hi.alias("latest"), lo.alias("lowest"))
+    same = F.col("latest.fp") == F.col("lowest.fp")
     return resolved.select(
         *LINE_KEY,
         "latest",

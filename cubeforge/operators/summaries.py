@@ -21,7 +21,7 @@ maxima) may be stored; designs asking for anything else are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,14 +30,14 @@ from cubeforge.functions.text import fold_key
 from cubeforge.operators.cube import MONEY_SUM
 
 # Level names a grain may use, and how each is derived from the cube fact.
-LEVELS: Mapping[str, Column] = {
-    "calendar_year": F.col("order_year"),
-    "calendar_semester": F.col("order_semester"),
-    "month_number": F.month("order_date").cast("int"),
-    "category": F.col("category"),
-    "product_key": F.col("product_key"),
-    "employee_key": F.col("employee_key"),
-    "ship_year": F.col("ship_year"),
+LEVELS: Mapping[str, Callable[[], Column]] = {
+    "calendar_year": lambda: F.col("order_year"),
+    "calendar_semester": lambda: F.col("order_semester"),
+    "month_number": lambda: F.month("order_date").cast("int"),
+    "category": lambda: F.col("category"),
+    "product_key": lambda: F.col("product_key"),
+    "employee_key": lambda: F.col("employee_key"),
+    "ship_year": lambda: F.col("ship_year"),
 }
 
 # Stored measures: (name, kind, input column).
@@ -112,7 +112,7 @@ def summarize(fact: DataFrame, designs: Sequence[tuple[str, str, tuple[str, ...]
         "measure_group string, aggregation_name string, _gid bigint",
     )
     leveled = fact.select(
-        "measure_group", "order_year", *[LEVELS[n].alias(n) for n in level_names],
+        "measure_group", "order_year", *[LEVELS[n]().alias(n) for n in level_names],
         *{source for _, _, source in measures if source},
     )
     sets = [[F.col("measure_group"), F.col("order_year"), *[F.col(g) for g in grain]] for grain in grains]
