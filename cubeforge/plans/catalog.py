@@ -31,6 +31,7 @@ UPDATE_ROW = 1
 UPDATE_POSITIONS = (1, 60, 70)
 FIRST_PAGE = 100
 NEXT_PAGE = 50
+PRIOR_PAGE = 30
 
 
 def catalog_order():
@@ -129,6 +130,14 @@ def fetch_session_next_page(spark: SparkSession, folder: str, size: int = NEXT_P
     return fetch_page(indexed, ends, size, ["session_id"])
 
 
+def fetch_session_prior_page(spark: SparkSession, folder: str, size: int = PRIOR_PAGE) -> DataFrame:
+    """Per session, the up to ``size`` rows before the position it ends on,
+    nearest first (``step`` 1 is the row just before)."""
+    indexed = _indexed(spark, folder)
+    ends = session_end_positions(replay_sessions(indexed, _requests(spark, folder)))
+    return fetch_page(indexed, ends, size, ["session_id"], direction=-1)
+
+
 def _judged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     catalog = _catalog(spark, folder)
     edits = load_table(spark, folder, "catalog_edits")

@@ -101,6 +101,22 @@ def level2_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return attach_cells(_level2_members(reached), totals, ["employee_key"])
 
 
+def employee_subtree_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Reseller measures of every reached employee over its whole subtree
+    (itself and all descendants), with its level: the rollup to every
+    ancestor at once.  Per-employee sums meet the closure, whose size is
+    employees times depth, never lines times depth."""
+    reached = reached_employees(spark, folder)
+    pairs = closure(reached, "employee_key").select("employee_key", "ancestor_key")
+    totals = _reseller_by_employee(spark, folder).join(pairs, "employee_key").groupBy(
+        F.col("ancestor_key").alias("employee_key")
+    ).agg(*[F.sum(m).cast(t).alias(m) for m, t in ROLLUP_MEASURES])
+    members = reached.select("employee_key", "level")
+    return attach_cells(members, totals, ["employee_key"]).select(
+        "employee_key", "level", *[m for m, _ in ROLLUP_MEASURES]
+    )
+
+
 def level2_rollup_flattened(spark: SparkSession, folder: str) -> DataFrame:
     """The level-2 totals again, from the flattened ``level_02`` column."""
     flat = employee_levels_flat(spark, folder)
