@@ -21,6 +21,12 @@ The fingerprint hashes every column together with a NULL flag per column,
 so rows that differ only in where a NULL sits get different fingerprints.
 Two distinct rows of one key and one ``load_ts`` would have to collide on
 both a 64-bit and a 32-bit hash to be taken for one row.
+
+The struct-valued ``max``/``min`` run as a sort-based aggregate (their
+buffers are not fixed-width), which still combines map-side.  A join of the
+raw rows to their key's latest ``load_ts`` would allow hash aggregation but
+would send every copy of a hot key to one reducer; the combining aggregate
+keeps such a key at one row per task.
 """
 
 from __future__ import annotations
