@@ -82,43 +82,53 @@ def _state_updater():
     columns = [f.name for f in DELTA_SCHEMA.fields]
 
     def _line_state_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        """Redo the clean-load decision of one line key and emit the change."""
+        """Redo the clean-load decision of one line key and emit the change.
+
+        Works on NumPy arrays of each batch; a key usually brings one row.
+        """
         if state.exists:
             ts, prints, ok, group, day, cents, qty = state.get
             prints = list(prints)
         else:
             ts, prints, ok, group, day, cents, qty = None, [], False, None, None, None, None
         old = (ok, group, day, cents, qty)
-        latest_rows = {}
+        latest = {}
         for pdf in batches:
-            top = pdf["ts"].max()
+            stamps = pdf["ts"].to_numpy()
+            top = int(stamps.max())
             if ts is not None and top < ts:
                 continue
             if ts is None or top > ts:
-                ts, prints, latest_rows = int(top), [], {}
-            for row in pdf[pdf["ts"] == top].itertuples(index=False):
-                latest_rows[row.print] = row
-        new_prints = [p for p in latest_rows if p not in prints]
+                ts, prints, latest = top, [], {}
+            picked = (stamps == top).nonzero()[0]
+            fps = pdf["print"].to_numpy()
+            for i in picked:
+                latest.setdefault(fps[i], (pdf, i))
+        new_prints = [p for p in latest if p not in prints]
         if new_prints:
             prints = prints + new_prints
             if len(prints) == 1:
-                row = latest_rows[prints[0]]
-                ok = bool(row.valid)
-                group, day = row.group, row.day
-                cents = None if pd.isna(row.cents) else int(row.cents)
-                qty = int(row.qty)
+                pdf, i = latest[prints[0]]
+                ok = bool(pdf["valid"].iat[i])
+                group, day = pdf["group"].iat[i], pdf["day"].iat[i]
+                amount = pdf["cents"].iat[i]
+                cents = None if pd.isna(amount) else int(amount)
+                qty = int(pdf["qty"].iat[i])
             else:
                 ok, group, day, cents, qty = False, None, None, None, None
         state.update((ts, prints, ok, group, day, cents, qty))
-        out = []
-        if (ok, group, day, cents, qty) != old:
-            if old[0]:
-                _, g, d, c, q = old
-                out.append((g, d, -(c or 0), -(0 if c is None else 1), -q, -1))
-            if ok:
-                out.append((group, day, cents or 0, 0 if cents is None else 1, qty, 1))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
+        if (ok, group, day, cents, qty) == old:
+            return
+        out = {c: [] for c in columns}
+        if old[0]:
+            _, g, d, c, q = old
+            for name, value in zip(columns, (g, d, -(c or 0), -(0 if c is None else 1), -q, -1)):
+                out[name].append(value)
+        if ok:
+            for name, value in zip(columns, (group, day, cents or 0, 0 if cents is None else 1, qty, 1)):
+                out[name].append(value)
+        if out["d_lines"]:
+            yield pd.DataFrame(out)
 
     return _line_state_update
 
