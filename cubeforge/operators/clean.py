@@ -31,6 +31,7 @@ keeps such a key at one row per task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,16 +147,9 @@ def quarantine_order_lines(raw: DataFrame, resolved: DataFrame | None = None) ->
     )
 
 
-def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Run the load: write the clean fact partitioned by measure group and
-    order year, and the rejected rows to quarantine.
-
-    Both writes overwrite their target, so a rerun over the same input gives
-    the same tables.  Returns the two tables as read back from storage.
-    """
-    raw = validate_schema(raw, "order_lines")
-    resolved = resolve_line_versions(raw)
-    clean = clean_from_resolved(resolved)
+def write_clean_lines(clean: DataFrame, clean_path: str) -> None:
+    """Write clean lines partitioned by measure group and order year,
+    replacing what is there."""
     # The rebalance hint lets adaptive execution split a large partition over
     # several writers and merge small ones, instead of one task per partition.
     (
@@ -164,8 +158,30 @@ def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> t
         .partitionBy("measure_group", "order_year")
         .parquet(clean_path)
     )
-    quarantine_order_lines(raw, resolved).write.mode("overwrite").parquet(quarantine_path)
+
+
+def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """Run the load: write the clean fact partitioned by measure group and
+    order year, and the rejected rows to quarantine (skipped when
+    ``quarantine_path`` is None).
+
+    The per-key resolution feeds both writes, so it is persisted (memory
+    and disk) for their duration instead of being computed twice.  Both
+    writes overwrite their target, so a rerun over the same input gives the
+    same tables.  Returns the two tables as read back from storage.
+    """
+    raw = validate_schema(raw, "order_lines")
     spark = raw.sparkSession
+    resolved = resolve_line_versions(raw)
+    if quarantine_path is None:
+        write_clean_lines(clean_from_resolved(resolved), clean_path)
+        return read_clean_lines(spark, clean_path), None
+    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_clean_lines(clean_from_resolved(resolved), clean_path)
+        quarantine_order_lines(raw, resolved).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        resolved.unpersist()
     return read_clean_lines(spark, clean_path), spark.read.parquet(quarantine_path)
 
 

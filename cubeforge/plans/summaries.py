@@ -37,9 +37,9 @@ SEMESTER_DESIGN = ("Internet Sales", "agg_semester_category")
 
 
 def _stored_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the clean load into a new folder and return the stored fact."""
+    """Write the clean fact into a new folder and return it as stored."""
     out = new_output_dir(spark, "order_lines_load")
-    clean, _ = load_order_lines(load_table(spark, folder, "order_lines"), f"{out}/clean", f"{out}/quarantine")
+    clean, _ = load_order_lines(load_table(spark, folder, "order_lines"), f"{out}/clean", None)
     return clean
 
 
