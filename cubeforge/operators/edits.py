@@ -116,10 +116,13 @@ def judge_edits(table: DataFrame, edits: DataFrame, key: str = "row_nr", value:
     the session read (two NULLs are equal), else ``applied`` (an update sets
     the value, a delete removes the row).
 
-    Plan: the starting state of each key is one aggregation of ``table``;
-    edits are hash-partitioned by key and sorted by commit time, and each
-    partition is folded in order by an Arrow-batched Python function.  Edits
-    of one key are never seen out of commit order.
+    Plan: the starting state of each key is one aggregation of ``table``.
+    Edits of a key with no row or several rows at the start can change
+    nothing, so they are answered by column expressions wherever they are.
+    Only edits of keys with exactly one row need the sequential fold: they
+    are hash-partitioned by key, sorted by commit time, and each partition is
+    folded in order by an Arrow-batched Python function, so edits of one key
+    are never seen out of commit order.
     """
     start = (
         table.where(F.col(key).isNotNull())
@@ -127,16 +130,25 @@ def judge_edits(table: DataFrame, edits: DataFrame, key: str = "row_nr", value:
         .agg(F.count(F.lit(1)).alias("start_rows"), F.max(value).alias("start_value"))
     )
     parts = num_partitions or int(edits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prepared = (
-        edits.select(
-            "edit_id", "session_id", key, fold_key("edit_kind").alias("kind"),
-            "read_data_type", "new_data_type", "committed_at",
-        )
-        .join(start, key, "left")
+    joined = edits.select(
+        "edit_id", "session_id", key, fold_key("edit_kind").alias("kind"),
+        "read_data_type", "new_data_type", "committed_at",
+    ).join(start, key, "left")
+    single = F.coalesce(F.col("start_rows"), F.lit(0)) == 1
+    fixed = joined.where(~single).select(
+        "edit_id", "session_id", key, "kind", "committed_at",
+        F.when(F.coalesce(F.col("start_rows"), F.lit(0)) == 0, F.lit("missing"))
+        .otherwise(F.lit("ambiguous")).alias("outcome"),
+        F.lit(None).cast("string").alias("before"),
+        F.lit(None).cast("string").alias("after"),
+    )
+    folded = (
+        joined.where(single)
         .repartition(parts, key)
         .sortWithinPartitions(key, "committed_at", "edit_id")
+        .mapInPandas(_edit_judge(), OUTCOME_SCHEMA)
     )
-    return prepared.mapInPandas(_edit_judge(), OUTCOME_SCHEMA)
+    return folded.unionByName(fixed)
 
 
 def apply_judged_edits(table: DataFrame, judged: DataFrame, key: str = "row_nr",
