@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 SCHEMA = "part int, known boolean, docs binary, sizes binary, counts binary, hashes binary, places binary"
 
@@ -124,3 +125,10 @@ def by_owner(owner: np.ndarray) -> np.ndarray:
     """Positions that sort entries by document, keeping their order in each."""
     small = len(owner) == 0 or owner.max() < 1 << 16
     return np.argsort(owner.astype(np.uint16) if small else owner, kind="stable")
+
+
+def record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.bool_()] + [pa.binary()] * 5
+    names = ["part", "known", "docs", "sizes", "counts", "hashes", "places"]
+    columns = list(zip(*rows)) if rows else [[]] * 7
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)

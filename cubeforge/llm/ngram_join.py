@@ -88,18 +88,11 @@ def _send_ngrams(n: int, parts: int):
             sent = entries.take(first)
             part = (sent.hashes >> np.uint64(48)) % np.uint64(parts)
             rows += sent.split(part.astype(np.uint16 if parts < 1 << 16 else np.int64), False, _WIDTH)
-            yield _batch(rows)
+            yield blocks.record_batch(rows)
 
     return send
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.bool_()] + [pa.binary()] * 5
-    names = ["part", "known", "docs", "sizes", "counts", "hashes", "places"]
-    columns = list(zip(*rows)) if rows else [[]] * 7
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
 def _shared_columns(parts: int):
     """In one block of n-grams: the entries that other documents have too."""
 
