@@ -25,6 +25,16 @@ _BITS = 15  # hashes of words, and as many of trigrams
 _PIECE = 1 << 22  # bytes whose trigrams are looked up at once
 
 
+def _word_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words in order, and where each text's words begin.  A pair
+    of equal words has one bucket of its own, whatever the word is."""
+    words, bounds = word_hashes(texts)
+    buckets = (words >> np.uint64(64 - _BITS)).astype(np.int64)
+    twice = np.flatnonzero(words[1:] == words[:-1]) + 1
+    buckets[np.setdiff1d(twice, bounds, assume_unique=False)] = 0
+    return buckets, bounds
+
+
 def _trigrams(text: bytes) -> np.ndarray:
     """Hashes of all runs of three bytes of ``text`` between two line ends."""
     data = np.frombuffer(b"\n" + text + b"\n", np.uint8).astype(np.uint32)
@@ -39,7 +49,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, shares = [], []
         for text in utf8_texts(batch.column(1)):
             counts = []
-            for hashes in (word_hashes([text])[0] >> np.uint64(64 - _BITS), _trigrams(text) if text else np.zeros(0)):
+            for hashes in (_word_buckets([text])[0], _trigrams(text) if text else np.zeros(0)):
                 count = np.bincount(hashes.astype(np.int64), minlength=1 << _BITS)
                 counts.append(count / max(1, 2 * count.sum()))
             share = np.concatenate(counts).astype(np.float32)
@@ -61,8 +71,8 @@ class Model:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability of label 1 for each text."""
-        words, bounds = word_hashes(texts)
-        of_words = self.weights[(words >> np.uint64(64 - _BITS)).astype(np.int64)]
+        words, bounds = _word_buckets(texts)
+        of_words = self.weights[words]
         of_trigrams = self.weights[1 << _BITS:]
         odds = np.full(len(texts), self.bias)
         for at, text in enumerate(texts):
