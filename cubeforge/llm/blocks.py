@@ -4,7 +4,8 @@ Text yields about one hash per word.  As rows of their own they would cost more
 than the text itself, so a task packs what it has to send to one hash range, or
 back to one range of documents, into a single row:
 
-* ``docs``: document ids, ascending; ``sizes``: a number per document;
+* ``docs``: document ids, ascending; ``sizes`` and ``digests``: two numbers per
+  document, for which the operator has its own use;
 * ``counts``: how many entries follow for each of these documents;
 * ``hashes`` and ``places``: the entries, in the order of the documents.
 
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SCHEMA = "part int, known boolean, docs binary, sizes binary, counts binary, hashes binary, places binary"
+SCHEMA = "part int, known boolean, docs binary, sizes binary, digests binary, counts binary, hashes binary, places binary"
 
 
 def pack_ints(values: np.ndarray, dtype: str = "<i8") -> bytes:
@@ -51,6 +52,7 @@ class Entries:
 
     docs: np.ndarray
     sizes: np.ndarray
+    digests: np.ndarray
     owner: np.ndarray
     hashes: np.ndarray
     places: np.ndarray
@@ -58,7 +60,8 @@ class Entries:
     def row(self, part: int, known: bool, width: int) -> tuple:
         counts = np.bincount(self.owner, minlength=len(self.docs))
         return (
-            int(part), known, pack_ints(self.docs), pack_ints(self.sizes, "<i4"), pack_ints(counts, "<i4"),
+            int(part), known, pack_ints(self.docs), pack_ints(self.sizes, "<i4"),
+            pack_ints(self.digests), pack_ints(counts, "<i4"),
             pack_hashes(self.hashes, width), pack_ints(self.places, "<i4"),
         )
 
@@ -67,7 +70,7 @@ class Entries:
         docs = unpack_ints(row.docs)
         counts = unpack_ints(row.counts, "<i4")
         return cls(
-            docs, unpack_ints(row.sizes, "<i4"), np.repeat(np.arange(len(docs)), counts),
+            docs, unpack_ints(row.sizes, "<i4"), unpack_ints(row.digests), np.repeat(np.arange(len(docs)), counts),
             unpack_hashes(row.hashes, width), unpack_ints(row.places, "<i4"),
         )
 
@@ -78,9 +81,9 @@ class Entries:
         places = self.places[which] if len(self.places) else self.places
         hashes = self.hashes[which] if len(self.hashes) else self.hashes
         if all_docs:
-            return Entries(self.docs, self.sizes, owner, hashes, places)
+            return Entries(self.docs, self.sizes, self.digests, owner, hashes, places)
         kept, owner = np.unique(owner, return_inverse=True)
-        return Entries(self.docs[kept], self.sizes[kept], owner, hashes, places)
+        return Entries(self.docs[kept], self.sizes[kept], self.digests[kept], owner, hashes, places)
 
     def split(self, parts: np.ndarray, known: bool, width: int):
         """One row per part; ``parts`` holds the part of each entry."""
@@ -99,7 +102,7 @@ class Entries:
             place[of_part] = np.arange(len(of_part))
             chosen = place[self.owner] >= 0
             rows = Entries(
-                self.docs[of_part], self.sizes[of_part], place[self.owner[chosen]],
+                self.docs[of_part], self.sizes[of_part], self.digests[of_part], place[self.owner[chosen]],
                 self.hashes[chosen] if len(self.hashes) else self.hashes,
                 self.places[chosen] if len(self.places) else self.places,
             )
@@ -116,6 +119,7 @@ def merged(rows: list[Entries]) -> Entries:
     before = np.cumsum([0] + [len(r.docs) for r in rows[:-1]])
     return Entries(
         np.concatenate([r.docs for r in rows]), np.concatenate([r.sizes for r in rows]),
+        np.concatenate([r.digests for r in rows]),
         np.concatenate([r.owner + b for r, b in zip(rows, before)]),
         np.concatenate([r.hashes for r in rows]), np.concatenate([r.places for r in rows]),
     )
@@ -128,7 +132,7 @@ def by_owner(owner: np.ndarray) -> np.ndarray:
 
 
 def record_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.bool_()] + [pa.binary()] * 5
-    names = ["part", "known", "docs", "sizes", "counts", "hashes", "places"]
-    columns = list(zip(*rows)) if rows else [[]] * 7
+    types = [pa.int32(), pa.bool_()] + [pa.binary()] * 6
+    names = ["part", "known", "docs", "sizes", "digests", "counts", "hashes", "places"]
+    columns = list(zip(*rows)) if rows else [[]] * 8
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)

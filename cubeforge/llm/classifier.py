@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeforge.llm.words import utf8_texts, word_hashes
+from cubeforge.llm.words import in_slices, utf8_texts, word_hashes
 
 _BITS = 15  # hashes of words, and as many of trigrams
 _PIECE = 1 << 22  # bytes whose trigrams are looked up at once
@@ -45,7 +45,7 @@ def _trigrams(text: bytes) -> np.ndarray:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``label, buckets, shares`` of each labelled text; the shares of words and
     of trigrams each sum to one half."""
-    for batch in batches:
+    for batch in in_slices(batches):
         buckets, shares = [], []
         for text in utf8_texts(batch.column(1)):
             counts = []
@@ -146,7 +146,7 @@ def score_quality(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     constant."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = model.score(utf8_texts(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.llm.licence_texts import LICENCES, NOTICES
-from cubeforge.llm.words import utf8_texts
+from cubeforge.llm.words import in_slices, utf8_texts
 from cubeforge.session import cut_lineage
 
 # Spellings that count as the same word (British and American, and variants).
@@ -53,7 +53,7 @@ def text_digest(canonical: bytes) -> int:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``whole``: the digest of each text, ``lines``: those of its distinct lines."""
-    for batch in batches:
+    for batch in in_slices(batches):
         whole, lines = [], []
         for text in utf8_texts(batch.column(1)):
             found = [line for line in canonical_lines(text) if line]

@@ -4,11 +4,11 @@ The overlaps of all documents are the product of the sparse document by n-gram
 matrix with its transpose.  Only few of its cells can reach the threshold ``t``,
 and sizes tell which:
 
-1. The matrix is dealt out in blocks of n-grams.  Each block finds its columns
-   with more than one document; all others add nothing to any overlap.  A
-   document with fewer than ``t * size`` entries left cannot have a partner and
-   is dropped, which removes nearly all of a normal corpus.
-2. Documents with equal n-grams become one row.
+1. Documents with equal n-grams are one row of the matrix.
+2. The matrix is dealt out in blocks of n-grams.  Each block finds its columns
+   with more than one row; all others add nothing to any overlap.  A row with
+   fewer than ``t * size`` entries left cannot have a partner and is dropped,
+   which removes nearly all of a normal corpus.
 3. Two sets with similarity ``t`` share one of the first
    ``size - ceil(t * size) + 1`` n-grams of each, in any order common to all.
    With rare n-grams first, these columns are short.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from cubeforge.llm import blocks
 from cubeforge.llm.components import connected_components
-from cubeforge.llm.words import utf8_texts, window_hashes, word_hashes
+from cubeforge.llm.words import in_slices, mix, utf8_texts, window_hashes, word_hashes
 from cubeforge.session import cut_lineage
 
 _WIDTH = 6  # bytes of a hash within its block
@@ -63,29 +63,56 @@ def _ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], hashes[new]
 
 
+def _shared(hashes: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Which entries have a hash that also occurs with another digest."""
+    ordered = np.sort(hashes)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    shared = np.zeros(len(hashes), bool)
+    if len(repeated):
+        at = np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)
+        chosen = np.flatnonzero(repeated[at] == hashes)
+        group, digest = at[chosen], digests[chosen]
+        some = np.empty(len(repeated), digests.dtype)
+        some[group] = digest  # any one of the group
+        differs = np.zeros(len(repeated), bool)
+        differs[group[digest != some[group]]] = True
+        shared[chosen] = differs[group]
+    return shared
+
+
+def _two_of_each(hashes: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Of the entries with the same hash (side by side) the first, and the first
+    that has another digest."""
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    start = np.maximum.accumulate(np.where(new, np.arange(len(hashes)), 0))
+    other = digests != digests[start]
+    count = np.cumsum(other)
+    return new | (other & (count - count[start] == 1))
+
+
 def _send_ngrams(n: int, parts: int):
     """Each batch of documents as rows for the blocks of n-grams.  An n-gram that
-    the batch holds more than once is known to be shared: the block gets one
-    entry for it, so that a very frequent one does not pile up there."""
+    the batch holds more than once is known to be shared if its documents differ, and
+    two of these are enough for its block: a very frequent one does not pile up there."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             order = np.argsort(docs, kind="stable")
             texts = utf8_texts(batch.column(1))
             owner, hashes = _ngram_sets([texts[i].lower() for i in order], n)
-            first = np.ones(len(hashes), bool)
-            first[1:] = hashes[1:] != hashes[:-1]
-            shared = ~first
-            shared[:-1] |= ~first[1:]
             grouped = blocks.by_owner(owner)
-            entries = blocks.Entries(
-                docs[order], np.bincount(owner, minlength=len(docs)), owner[grouped], hashes[grouped],
-                np.zeros(0, np.int32),
-            )
-            first, shared = first[grouped], shared[grouped]
+            sizes = np.bincount(owner, minlength=len(docs))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(~hashes[grouped]), dtype=np.uint64)])
+            ends = np.cumsum(sizes)
+            digests = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+            sent = _two_of_each(hashes, digests[owner])[grouped]
+            owner, hashes = owner[grouped], hashes[grouped]
+            entries = blocks.Entries(docs[order], sizes, digests, owner, hashes, np.zeros(0, np.int32))
+            shared = _shared(hashes, digests[owner])
             rows = list(entries.take(shared, all_docs=True).by_document(parts, _WIDTH, all_docs=True))
-            sent = entries.take(first)
+            sent = entries.take(sent)
             part = (sent.hashes >> np.uint64(48)) % np.uint64(parts)
             rows += sent.split(part.astype(np.uint16 if parts < 1 << 16 else np.int64), False, _WIDTH)
             yield blocks.record_batch(rows)
@@ -102,26 +129,22 @@ def _shared_columns(parts: int):
         if not read:
             return done
         entries = blocks.merged(read)
-        ordered = np.sort(entries.hashes)
-        repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        at = np.searchsorted(repeated, entries.hashes)
-        at[at == len(repeated)] = 0
-        shared = repeated[at] == entries.hashes if len(repeated) else np.zeros(len(at), bool)
-        found = entries.take(shared).by_document(parts, _WIDTH)
+        found = entries.take(_shared(entries.hashes, entries.digests[entries.owner])).by_document(parts, _WIDTH)
         return pd.concat([done, pd.DataFrame(list(found), columns=rows.columns)])
 
     return find
 
 
 def _candidates(percent: int):
-    """In one range of documents: each with its size and, if it has enough
-    shared n-grams for a partner, these n-grams."""
+    """In one range of documents: each with its size and digest and, if it has
+    enough shared n-grams for a partner, these n-grams."""
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         entries = blocks.merged([blocks.Entries.of_row(r, _WIDTH) for r in rows.itertuples()])
         docs, at = np.unique(entries.docs, return_inverse=True)
-        sizes = np.zeros(len(docs), np.int64)
+        sizes, digests = np.zeros(len(docs), np.int64), np.full(len(docs), np.iinfo(np.int64).min)
         np.maximum.at(sizes, at, entries.sizes)
+        np.maximum.at(digests, at, entries.digests)
         owner = at[entries.owner]
         order = np.lexsort((entries.hashes, owner))
         owner, hashes = owner[order], entries.hashes[order]
@@ -131,7 +154,7 @@ def _candidates(percent: int):
         bounds = np.searchsorted(owner, np.arange(len(docs) + 1))
         enough = (np.diff(bounds) * 100 >= percent * sizes) & (sizes > 0)
         return pd.DataFrame({
-            "doc_id": docs, "n_shingles": sizes,
+            "doc_id": docs, "n_shingles": sizes, "digest": digests,
             "shared": [hashes[bounds[i]:bounds[i + 1]] if enough[i] else None for i in range(len(docs))],
         })
 
@@ -172,25 +195,18 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     sent = source.filter("id is not null").mapInArrow(_send_ngrams(n, parts), blocks.SCHEMA)
     found = sent.groupBy("part").applyInPandas(_shared_columns(parts), blocks.SCHEMA)
     sized = cut_lineage(found.groupBy("part").applyInPandas(
-        _candidates(percent), "doc_id long, n_shingles long, shared array<long>"
+        _candidates(percent), "doc_id long, n_shingles long, digest long, shared array<long>"
     ))
     return _components(sized, percent)
 
 
 def _components(sized: DataFrame, percent: int) -> DataFrame:
-    complete = F.size("shared") == F.col("n_shingles")
-    survivors = sized.filter("shared is not null").withColumn(
-        # only complete sets can be compared by their digest
-        "digest", F.when(complete, F.struct(F.xxhash64("shared"), F.xxhash64(F.lit(1), "shared"))),
-    )
-    copies = (
-        survivors.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    )
-    classes = (
-        survivors.select("doc_id", "digest").join(copies, "digest")
-        .select(F.col("doc_id").alias("copy_id"), "first_id")
+    firsts = sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    classes = cut_lineage(
+        sized.filter("n_shingles > 0").select("doc_id", "digest").join(firsts, "digest")
+        .filter("doc_id <> first_id").select(F.col("doc_id").alias("copy_id"), "first_id")
     )
-    rows = survivors.join(classes.filter("copy_id <> first_id"), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    rows = sized.filter("shared is not null").join(classes, F.col("doc_id") == F.col("copy_id"), "left_anti")
     entries = rows.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("shared").alias("gram"))
     frequent = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     sets = cut_lineage(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.llm.tokens import encoder, tokenizer_json
-from cubeforge.llm.words import utf8_texts
+from cubeforge.llm.words import in_slices, utf8_texts
 from cubeforge.operators.positions import with_position
 from cubeforge.session import cut_lineage
 
@@ -72,7 +72,7 @@ def _pieces(definition: str, capacity: int, end_id: int):
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
                 ids = encoder(definition).encode(text) + end

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.llm import blocks
-from cubeforge.llm.words import utf8_texts, window_hashes, word_hashes
+from cubeforge.llm.words import in_slices, utf8_texts, window_hashes, word_hashes
 
 _WIDTH = 7  # bytes of a hash within its block
 
@@ -55,7 +55,7 @@ def _send_phrases(length: int, parts: int):
     holds earlier is a hit at once and only its first place is sent on."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             order = np.argsort(docs, kind="stable")
             texts = utf8_texts(batch.column(1))
@@ -65,7 +65,9 @@ def _send_phrases(length: int, parts: int):
             inside = owner[:len(phrases)] == owner[length - 1:] if len(phrases) else np.zeros(0, bool)
             owner = owner[:len(phrases)][inside]
             places = (np.flatnonzero(inside) - bounds[owner]).astype(np.int32)
-            entries = blocks.Entries(docs[order], np.diff(bounds), owner, phrases[inside], places)
+            entries = blocks.Entries(
+                docs[order], np.diff(bounds), np.zeros(len(docs), np.int64), owner, phrases[inside], places,
+            )
             later = _later(entries)
             rows = list(_answers(entries, later, parts))
             sent = entries.take(~later)
@@ -139,7 +141,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = utf8_texts(batch.column(1))
         begins, ends = batch.column(2).to_pylist(), batch.column(3).to_pylist()
         n_words, n_removed, kept = [], [], []

@@ -6,7 +6,7 @@ import os
 from functools import lru_cache
 
 #: Words remembered per process; beyond that the memory starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 
 
 def tokenizer_json(path: str | None = None) -> str:

@@ -7,8 +7,11 @@ UTF-8 text.  Hashes are 64 bits wide and the same in every process.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The word pattern, for Spark's regular expressions.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +30,18 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches, whose second column is the text, in slices of about ``size``
+    bytes of text, so that the arrays made from one stay small."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        slices = np.cumsum(lengths) // size
+        edges = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(batch)]
+        for start, stop in zip(edges[:-1], edges[1:]):
+            if stop > start:
+                yield batch.slice(start, stop - start)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     table = np.full(count, base, np.uint64)
     table[0] = 1
