@@ -11,7 +11,8 @@ and sizes tell which:
    which removes nearly all of a normal corpus.
 3. Two sets with similarity ``t`` share one of the first
    ``size - ceil(t * size) + 1`` n-grams of each, in any order common to all.
-   With rare n-grams first, these columns are short.
+   With rare n-grams first, these columns are short; a fixed number of counters
+   tells the frequent ones.
 4. Each column first links its documents to its smallest one only, so a large
    group of near copies costs a few pairs per document and not all pairs.  Then
    only pairs of documents that are still in different components are compared,
@@ -37,6 +38,8 @@ from cubeforge.llm.words import in_slices, mix, utf8_texts, window_hashes, word_
 from cubeforge.session import cut_lineage
 
 _WIDTH = 6  # bytes of a hash within its block
+_NO_DIGEST = np.iinfo(np.int64).min
+_COUNTERS = 1 << 18  # for how often n-grams occur; they only set the order
 
 
 def _ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +116,7 @@ def _send_ngrams(n: int, parts: int):
             shared = _shared(hashes, digests[owner])
             rows = list(entries.take(shared, all_docs=True).by_document(parts, _WIDTH, all_docs=True))
             sent = entries.take(sent)
+            sent.digests = sent.digests & 0xFFFFFFFF  # enough to tell two sets apart
             part = (sent.hashes >> np.uint64(48)) % np.uint64(parts)
             rows += sent.split(part.astype(np.uint16 if parts < 1 << 16 else np.int64), False, _WIDTH)
             yield blocks.record_batch(rows)
@@ -129,7 +133,9 @@ def _shared_columns(parts: int):
         if not read:
             return done
         entries = blocks.merged(read)
-        found = entries.take(_shared(entries.hashes, entries.digests[entries.owner])).by_document(parts, _WIDTH)
+        shared = _shared(entries.hashes, entries.digests[entries.owner])
+        entries.digests = np.full(len(entries.docs), _NO_DIGEST)
+        found = entries.take(shared).by_document(parts, _WIDTH)
         return pd.concat([done, pd.DataFrame(list(found), columns=rows.columns)])
 
     return find
@@ -142,7 +148,7 @@ def _candidates(percent: int):
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         entries = blocks.merged([blocks.Entries.of_row(r, _WIDTH) for r in rows.itertuples()])
         docs, at = np.unique(entries.docs, return_inverse=True)
-        sizes, digests = np.zeros(len(docs), np.int64), np.full(len(docs), np.iinfo(np.int64).min)
+        sizes, digests = np.zeros(len(docs), np.int64), np.full(len(docs), _NO_DIGEST)
         np.maximum.at(sizes, at, entries.sizes)
         np.maximum.at(digests, at, entries.digests)
         owner = at[entries.owner]
@@ -161,6 +167,23 @@ def _candidates(percent: int):
     return gather
 
 
+def _rare_first(often: np.ndarray):
+    """Order each set by how often its n-grams occur, as far as the counters, which
+    many n-grams share, can tell.  Any order serves that is the same for all."""
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = []
+            for row in batch.column(2):
+                values = row.values.to_numpy()
+                grams.append(values[np.lexsort((values, often[values & (_COUNTERS - 1)]))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(grams, pa.list_(pa.int64()))], ["doc", "n", "grams"]
+            )
+
+    return order
+
+
 def _ceil_share(value: Column, percent: int) -> Column:
     return F.floor((value * percent + 99) / 100)
 
@@ -207,14 +230,12 @@ def _components(sized: DataFrame, percent: int) -> DataFrame:
         .filter("doc_id <> first_id").select(F.col("doc_id").alias("copy_id"), "first_id")
     )
     rows = sized.filter("shared is not null").join(classes, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    entries = rows.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.explode("shared").alias("gram"))
-    frequent = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    sets = cut_lineage(
-        entries.join(frequent, "gram")
-        .groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("ordered"))
-        .filter(F.size("ordered") * 100 >= percent * F.col("n"))
-        .select("doc", "n", F.col("ordered.gram").alias("grams"))
-    )
+    rows = rows.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.col("shared").alias("grams"))
+    counter = F.col("gram").bitwiseAND(F.lit(_COUNTERS - 1))
+    counts = rows.select(F.explode("grams").alias("gram")).groupBy(counter.alias("counter")).count().toPandas()
+    often = np.zeros(_COUNTERS, np.int64)
+    often[counts["counter"]] = counts["count"]
+    sets = cut_lineage(rows.mapInArrow(_rare_first(often), "doc long, n long, grams array<long>"))
     # n-grams of no other document come first in the order; they need no column
     alone = F.col("n") - F.size("grams")
     prefix = F.col("n") - _ceil_share(F.col("n"), percent) + 1 - alone

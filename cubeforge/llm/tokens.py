@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
+import numpy as np
+
 #: Words remembered per process; beyond that the memory starts anew.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_000_000
+_MARKS = b".,;:!?"
+_TOGETHER = 200  # words encoded as one text
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -20,9 +25,10 @@ def tokenizer_json(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts by way of their words.
 
-    The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in a row.  Most words occur again and
-    again; their ids are kept as ready bytes (little-endian, four per id).
+    The tokenizer ignores case and white space and joins nothing across white
+    space or between a letter and a mark, so a text's ids are those of its parts
+    in a row.  Most parts occur again and again; their ids are kept as ready bytes
+    (little-endian, four per id).
     """
 
     def __init__(self, definition: str):
@@ -30,24 +36,53 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._ids: dict[bytes, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self._ends = np.zeros(self.vocabulary, bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._ends[number] = bool(suffix) and token.endswith(suffix)
 
     @property
     def vocabulary(self) -> int:
         return self._tokenizer.get_vocab_size(with_added_tokens=True)
 
     def encode(self, text: bytes) -> bytes:
-        import numpy as np
-
-        words = text.split()
+        words = text.lower().split()
         known = self._ids
-        if new := list(set(words).difference(known)):
+        if new := set(words).difference(known):
             if len(known) > _REMEMBERED:
                 known.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+                new = set(words)
+            self._learn(new)
         return b"".join([known[word] for word in words])
 
+    def _learn(self, words: set[bytes]) -> None:
+        known, marked, parts = self._ids, [], set()
+        for word in words:
+            core = word.rstrip(_MARKS)
+            if core and core != word and core.decode()[-1].lower()[-1].isalpha():
+                marked.append((word, core, word[len(core):]))
+                parts.update(marked[-1][1:])
+            else:
+                parts.add(word)
+        new = [(part, part.decode()) for part in parts.difference(known)]
+        letters = [pair for pair in new if pair[1].isalpha()]
+        single = [pair for pair in new if not pair[1].isalpha()]
+        for start in range(0, len(letters), _TOGETHER):
+            group = letters[start:start + _TOGETHER]
+            text = " ".join([word for _, word in group])
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            if len(ends) == len(group):  # one word end for each word
+                data, at = ids.tobytes(), 0
+                for (part, _), end in zip(group, (4 * ends).tolist()):
+                    known[part] = data[at:end]
+                    at = end
+            else:
+                single += group
+        found = self._tokenizer.encode_batch_fast([word for _, word in single], add_special_tokens=False)
+        known.update(zip((part for part, _ in single), (np.array(e.ids, "<u4").tobytes() for e in found)))
+        known.update((word, known[core] + known[mark]) for word, core, mark in marked)
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> WordEncoder:
