@@ -92,11 +92,13 @@ def fit(examples: list[tuple[int, np.ndarray, np.ndarray]], size: int = 16, epoc
         seed: int = 0) -> Model:
     """Gradient descent over ``(label, buckets, shares)``.  Without examples every
     text scores one half."""
+    if not examples:
+        return Model(np.zeros(2 << _BITS, np.float32), 0.0)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (2 << _BITS, size))
     output, bias = random.normal(0, 0.3, (2, size)), np.zeros(2)
     steps = epochs * len(examples)
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]) if examples else []
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, at in enumerate(order):
         label, buckets, shares = examples[at]
         pace = rate * (1 - step / steps)

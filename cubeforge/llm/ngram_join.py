@@ -37,8 +37,9 @@ from cubeforge.llm.components import connected_components
 from cubeforge.llm.words import in_slices, mix, utf8_texts, window_hashes, word_hashes
 from cubeforge.session import cut_lineage
 
-_WIDTH = 6  # bytes of a hash within its block
+_WIDTH = 5  # bytes of a hash within its block
 _NO_DIGEST = np.iinfo(np.int64).min
+_BROADCAST = 200_000  # ids that may go to every task
 _COUNTERS = 1 << 18  # for how often n-grams occur; they only set the order
 
 
@@ -190,6 +191,11 @@ def _ceil_share(value: Column, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the threshold, by exact overlap."""
+    pairs = cut_lineage(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    if wanted.count() <= _BROADCAST:  # then the other sets need not move
+        wanted = F.broadcast(wanted)
+    sets = sets.join(wanted, "doc", "left_semi")
     left = sets.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))

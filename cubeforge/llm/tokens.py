@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
 #: Words remembered per process; beyond that the memory starts anew.
 _REMEMBERED = 1_000_000
 _MARKS = b".,;:!?"
-_TOGETHER = 200  # words encoded as one text
+# Byte-level vocabularies write bytes without a printable sign as 256, 257, ...
+_SIGNLESS = [*range(33), *range(127, 161), 173]
+_SHOWN = {byte: 256 + place for place, byte in enumerate(_SIGNLESS)}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,10 +40,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._ids: dict[bytes, bytes] = {}
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        self._ends = np.zeros(self.vocabulary, bool)
-        for token, number in self._tokenizer.get_vocab().items():
-            self._ends[number] = bool(suffix) and token.endswith(suffix)
+        parts = json.dumps(json.loads(definition)["pre_tokenizer"])
+        self._by_bytes = '"ByteLevel"' in parts and '"add_prefix_space": true' not in parts
 
     @property
     def vocabulary(self) -> int:
@@ -65,20 +67,14 @@ class WordEncoder:
             else:
                 parts.add(word)
         new = [(part, part.decode()) for part in parts.difference(known)]
-        letters = [pair for pair in new if pair[1].isalpha()]
-        single = [pair for pair in new if not pair[1].isalpha()]
-        for start in range(0, len(letters), _TOGETHER):
-            group = letters[start:start + _TOGETHER]
-            text = " ".join([word for _, word in group])
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self._ends[ids]) + 1
-            if len(ends) == len(group):  # one word end for each word
-                data, at = ids.tobytes(), 0
-                for (part, _), end in zip(group, (4 * ends).tolist()):
-                    known[part] = data[at:end]
-                    at = end
+        single = []
+        for part, word in new:
+            # a plain word in lower case is what normalising and splitting leave of it
+            if self._by_bytes and word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                shown = word if word.isascii() else part.decode("latin-1").translate(_SHOWN)
+                known[part] = array("I", [token.id for token in self._tokenizer.model.tokenize(shown)]).tobytes()
             else:
-                single += group
+                single.append((part, word))
         found = self._tokenizer.encode_batch_fast([word for _, word in single], add_special_tokens=False)
         known.update(zip((part for part, _ in single), (np.array(e.ids, "<u4").tobytes() for e in found)))
         known.update((word, known[core] + known[mark]) for word, core, mark in marked)
