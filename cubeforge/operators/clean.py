@@ -196,6 +196,7 @@ def read_clean_lines(spark, path: str) -> DataFrame:
     """Read a clean fact written by :func:`load_order_lines`, columns in order.
 
     The schema is given, not inferred, so partition columns keep their types
-    and no file footer is read to plan the scan.
+    and no file footer is read to plan the scan.  A merge leaves a row without an
+    order number in a partition that lost its last line; it is no line.
     """
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS).where("sales_order_number is not null")

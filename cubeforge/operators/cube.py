@@ -99,21 +99,13 @@ def attach_cells(members: DataFrame, cells: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"_cell_{k}" for k in keys])
 
 
-def cross_members(left: DataFrame, members: DataFrame, max_members: int = 100_000) -> DataFrame:
-    """Pair every row of ``left`` with every row of a small member set.
+def cross_members(left: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair every member of one level with every member of another.
 
-    Used to lay out dense grids (category by year, employee by year) from two
-    levels.  The member set is checked to hold at most ``max_members`` rows,
-    gathered once as a scalar subquery and exploded on each ``left`` row, so
-    no cartesian join and no unbounded broadcast enter the plan.
+    Lays out dense grids (category by year, employee by year).  The grid itself is
+    the answer's size, so both sides must be dimension levels, never facts.
     """
-    count = members.limit(max_members + 1).count()
-    if count > max_members:
-        raise ValueError(f"member set has more than {max_members} members; use a sparse query")
-    gathered = members.select(F.collect_list(F.struct(*members.columns)).alias("m")).scalar()
-    return left.select("*", F.explode(gathered).alias("_member")).select(
-        *left.columns, *[F.col(f"_member.{c}").alias(c) for c in members.columns]
-    )
+    return left.crossJoin(members)
 
 
 def lines_by_category(clean: DataFrame, products: DataFrame, keys: Sequence[str] = (),

@@ -16,7 +16,8 @@ rewritten.  The new content of those partitions is first written in full to a
 staging folder (``work_dir``); only then is it copied over the table with
 dynamic partition overwrite.  A merge stopped at any point is resumed by
 calling it again with the same ``work_dir``: a finished staging copy is
-reused, so no line is lost or counted twice.
+reused, so no line is lost or counted twice.  A merge that has finished is marked
+so, and calling it again changes nothing, whatever was merged since.
 """
 
 from __future__ import annotations
@@ -77,16 +78,17 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str) -> DataFra
 
     ``work_dir`` is a folder this merge owns, stable for one batch; the
     staged partitions, the touched partitions and a completion mark live
-    there.  Returns the table as read back after the merge.  Raises, before
-    the table is touched, if a partition would lose all its lines: dynamic
-    overwrite cannot empty a partition, and leaving the old lines would be
-    wrong.
+    there.  Returns the table as read back after the merge.  A partition that
+    loses all its lines is overwritten with one row without an order number, which
+    readers of the table leave out: dynamic overwrite cannot empty a partition.
     """
     spark = batch_raw.sparkSession
     staged = f"{work_dir}/content"
     touched_path = f"{work_dir}/touched"
-    mark = f"{work_dir}/staged"
-    if not _staged(spark, mark):
+    mark, done = f"{work_dir}/staged", f"{work_dir}/merged"
+    if _marked(spark, done):
+        return read_clean_lines(spark, table_path)
+    if not _marked(spark, mark):
         existing = read_clean_lines(spark, table_path)
         content, touched = merged_partitions(existing, batch_raw)
         touched.write.mode("overwrite").parquet(touched_path)
@@ -101,20 +103,22 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str) -> DataFra
     emptied = spark.read.parquet(touched_path).join(
         content.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti"
     )
-    if emptied.limit(1).count():
-        raise ValueError("the batch withdraws every line of a stored partition; rebuild that partition")
+    empty = emptied.select(*[
+        F.col(c) if c in PARTITION_COLUMNS else F.lit(None).cast(content.schema[c].dataType).alias(c) for c in content.columns
+    ])
     (
-        content.write.mode("overwrite")
+        content.unionByName(empty).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
     )
+    spark.range(1).write.mode("overwrite").parquet(done)
     return read_clean_lines(spark, table_path)
 
 
-def _staged(spark, mark: str) -> bool:
-    """Whether an earlier call finished staging: its mark, written last,
-    reads back as one row."""
+def _marked(spark, mark: str) -> bool:
+    """Whether an earlier call finished a step: its mark, written last, reads
+    back as one row."""
     try:
         return spark.read.parquet(mark).count() == 1
     except AnalysisException:

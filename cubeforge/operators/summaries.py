@@ -48,7 +48,6 @@ MEASURES = [
 ]
 RESUMMABLE = {"sum", "count", "min", "max"}
 PARTITIONS = ["measure_group", "aggregation_name", "order_year"]
-_MAX_DESIGNS = 1000
 
 
 def check_measures(measures: Sequence[tuple[str, str, str | None]]) -> None:
@@ -58,28 +57,16 @@ def check_measures(measures: Sequence[tuple[str, str, str | None]]) -> None:
         raise ValueError(f"measures {bad} cannot be re-summed from a summary")
 
 
-def declared_designs(designs: DataFrame) -> list[tuple[str, str, tuple[str, ...]]]:
-    """The distinct ``(measure_group, aggregation_name, grain)`` designs.
-
-    The design table is metadata of bounded size (checked), so it is read to
-    the driver to lay out the grouping sets.  Unknown level names are
-    rejected.
-    """
-    rows = (
-        designs.select("measure_group", "aggregation_name", "grain")
-        .dropDuplicates(["measure_group", "aggregation_name"])
-        .limit(_MAX_DESIGNS + 1)
-        .collect()
-    )
-    if len(rows) > _MAX_DESIGNS:
-        raise ValueError(f"more than {_MAX_DESIGNS} summary designs")
-    out = []
-    for r in rows:
-        unknown = [level for level in r["grain"] if level not in LEVELS]
-        if unknown:
-            raise ValueError(f"design {r['aggregation_name']}: unknown levels {unknown}")
-        out.append((r["measure_group"], r["aggregation_name"], tuple(r["grain"])))
-    return sorted(out)
+def declared_designs(designs: DataFrame) -> DataFrame:
+    """The distinct designs ``(measure_group, aggregation_name, grain)``.  Unknown
+    level names are rejected."""
+    found = designs.select("measure_group", "aggregation_name", "grain").dropDuplicates(["measure_group", "aggregation_name"])
+    known = F.array(*[F.lit(level) for level in LEVELS])
+    bad = found.where(F.size(F.array_except("grain", known)) > 0).first()
+    if bad:
+        unknown = [level for level in bad["grain"] if level not in LEVELS]
+        raise ValueError(f"design {bad['aggregation_name']}: unknown levels {unknown}")
+    return found
 
 
 def _measure_aggregates(measures) -> list[Column]:
@@ -93,34 +80,33 @@ def _measure_aggregates(measures) -> list[Column]:
     return out
 
 
-def summarize(fact: DataFrame, designs: Sequence[tuple[str, str, tuple[str, ...]]],
-              measures=MEASURES) -> DataFrame:
+def _added_up(measures) -> list[Column]:
+    """Measures from partial results of :func:`_measure_aggregates`."""
+    out = []
+    for name, kind, _ in measures:
+        agg = {"min": F.min, "max": F.max}.get(kind, F.sum)(name)
+        out.append(agg.cast(MONEY_SUM if name == "sales_amount" else "bigint").alias(name))
+    return out
+
+
+def summarize(fact: DataFrame, designs: DataFrame, measures=MEASURES) -> DataFrame:
     """Rows of every design over ``fact`` (the cube fact), in the stored
-    layout: partition columns, every level, the measures."""
+    layout: partition columns, every level, the measures.
+
+    Facts are summed once at the finest grain.  These sums, not the lines, meet
+    each design of their measure group and are added up over the levels it names.
+    """
     check_measures(measures)
-    level_names = list(LEVELS)
-    grains = sorted({grain for _, _, grain in designs})
-    keys = ["measure_group", "order_year", *level_names]
-    bit = {name: len(keys) - 1 - i for i, name in enumerate(keys)}
-
-    def grouping_id(grain) -> int:
-        present = {"measure_group", "order_year", *grain}
-        return sum(1 << bit[k] for k in keys if k not in present)
-
-    routes = fact.sparkSession.createDataFrame(
-        [(group, name, grouping_id(grain)) for group, name, grain in designs],
-        "measure_group string, aggregation_name string, _gid bigint",
-    )
-    leveled = fact.select(
-        "measure_group", "order_year", *[LEVELS[n]().alias(n) for n in level_names],
+    levels = list(LEVELS)
+    finest = fact.select(
+        "measure_group", "order_year", *[LEVELS[n]().alias(n) for n in levels],
         *{source for _, _, source in measures if source},
+    ).groupBy("measure_group", "order_year", *levels).agg(*_measure_aggregates(measures))
+    of_design = finest.join(designs.select("measure_group", "aggregation_name", "grain"), "measure_group").select(
+        *PARTITIONS, *[F.when(F.array_contains("grain", n), F.col(n)).alias(n) for n in levels],
+        *[name for name, _, _ in measures],
     )
-    sets = [[F.col("measure_group"), F.col("order_year"), *[F.col(g) for g in grain]] for grain in grains]
-    grouped = leveled.groupingSets(sets, *[F.col(k) for k in keys]).agg(
-        F.grouping_id().cast("bigint").alias("_gid"), *_measure_aggregates(measures)
-    )
-    routed = grouped.join(F.broadcast(routes), ["measure_group", "_gid"])
-    return routed.select(*PARTITIONS, *level_names, *[m for m, _, _ in measures])
+    return of_design.groupBy(*PARTITIONS, *levels).agg(*_added_up(measures))
 
 
 def write_summaries(rows: DataFrame, store: str) -> None:

@@ -58,10 +58,16 @@ def employee_levels_flat(spark: SparkSession, folder: str, depth: int = FLAT_DEP
     return flatten_levels(reached_employees(spark, folder), "employee_key", depth)
 
 
+def _top_two_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reached employee, however deep, with its ancestors on levels 1 and 2."""
+    top = [F.get("path", F.lit(i)).alias(name) for i, name in enumerate(("level_01", "level_02"))]
+    return reached_employees(spark, folder).select("employee_key", "level", *top)
+
+
 def employee_level2_members(spark: SparkSession, folder: str) -> DataFrame:
     """Level-2 employees with their root, trimmed name and subtree size
     (reached employees below them, themselves included)."""
-    flat = employee_levels_flat(spark, folder)
+    flat = _top_two_levels(spark, folder)
     sizes = flat.where(F.col("level_02").isNotNull()).groupBy(F.col("level_02").alias("employee_key")).agg(
         F.count(F.lit(1)).cast("bigint").alias("subtree_size")
     )
@@ -129,7 +135,7 @@ def level2_rollup_flattened(spark: SparkSession, folder: str) -> DataFrame:
 
 def level2_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Reseller sales of each level-2 subtree for every calendar year."""
-    flat = employee_levels_flat(spark, folder)
+    flat = _top_two_levels(spark, folder)
     per_node = _reseller_by_employee(spark, folder, "order_year").select(
         "employee_key", F.col("order_year").alias("calendar_year"), "reseller_sales"
     )

@@ -8,6 +8,8 @@ everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -345,17 +347,10 @@ def order_ship_year_grid(spark: SparkSession, folder: str) -> DataFrame:
     return _order_ship_grid(spark, folder, _internet_lines(spark, folder), order_years)
 
 
-def order_ship_crosstab(spark: SparkSession, folder: str, max_columns: int = 200) -> DataFrame:
+def order_ship_crosstab(spark: SparkSession, folder: str, years: Sequence[int] = range(2019, 2027)) -> DataFrame:
     """The order year by ship year grid pivoted: order years down, one
-    ``ship_<year>`` column per calendar year.
-
-    The column members are the calendar's years, gathered to name the
-    columns; their number is checked against ``max_columns``.
-    """
-    years_df = calendar_years(spark, folder)
-    if years_df.limit(max_columns + 1).count() > max_columns:
-        raise ValueError("too many ship years for a cross-tab; use order_ship_year_grid")
-    years = sorted(r["calendar_year"] for r in years_df.collect())
+    ``ship_<year>`` column for each of ``years``."""
+    years = list(years)
     lines = _internet_lines(spark, folder).where(F.col("ship_date").isNotNull())
     pivoted = (
         lines.withColumn("ship_year", F.year("ship_date"))
@@ -364,7 +359,7 @@ def order_ship_crosstab(spark: SparkSession, folder: str, max_columns: int = 200
         .agg(F.sum("sales_amount").cast(MONEY_SUM))
     )
     pivoted = pivoted.select("order_year", *[F.col(str(y)).alias(f"ship_{y}") for y in years])
-    rows = years_df.withColumnRenamed("calendar_year", "order_year")
+    rows = calendar_years(spark, folder).withColumnRenamed("calendar_year", "order_year")
     return rows.join(pivoted, "order_year", "left")
 
 

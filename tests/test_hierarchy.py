@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cubeforge.plans import hierarchy
 from cubeforge.operators.hierarchy import (
     classify_unreached,
     closure,
@@ -99,3 +100,17 @@ def test_random_forests_match_a_python_walk(spark, parents):
     got = {r["key"]: (r["reason"], r["missing_key"]) for r in
            classify_unreached(nodes, reached, "key", "parent").collect()}
     assert got == want_unreached
+
+
+def test_level2_jobs_take_trees_of_any_depth(spark, small_dir, tmp_path):
+    # a made-up chain of eighteen employees
+    chain = [(key, key - 1 or None) for key in range(1, 19)]
+    source = spark.read.parquet(f"{small_dir}/employees.parquet")
+    rows = spark.createDataFrame(chain, "employee_key bigint, parent_employee_key bigint")
+    others = [F.lit("x").cast(source.schema[c].dataType).alias(c) for c in source.columns if c not in rows.columns
+              and source.schema[c].dataType.typeName() == "string"]
+    dates = [F.lit("2020-01-01").cast(source.schema[c].dataType).alias(c) for c in source.columns if c not in rows.columns
+             and source.schema[c].dataType.typeName() != "string"]
+    rows.select("*", *others, *dates).select(source.columns).write.parquet(str(tmp_path / "employees.parquet"))
+    found = hierarchy.employee_level2_members(spark, str(tmp_path)).collect()
+    assert [(r.employee_key, r.root_key, r.subtree_size) for r in found] == [(2, 1, 17)]

@@ -83,3 +83,14 @@ def test_stream_totals_survive_a_restart(spark):
         ("Internet Sales", D, Decimal("10.00"), 2, 2),
         ("Reseller Sales", D, Decimal("7.00"), 2, 1),
     ]
+
+
+def test_merge_empties_a_partition_and_is_not_replayed(spark):
+    out = tempfile.mkdtemp(prefix="merge-")
+    old = _line("SO1", 1, "Internet", 2, "10.00", order_date=dt.date(2023, 5, 1))
+    moved = _line("SO1", 1, "Internet", 4, "10.00")
+    later = _line("SO2", 1, "Internet", 5, "3.00")
+    load_order_lines(spark.createDataFrame([old], SCHEMA), f"{out}/clean", None)
+    for work, batch in (("first", moved), ("second", later), ("first", moved)):
+        merged = merge_batch(f"{out}/clean", spark.createDataFrame([batch], SCHEMA), f"{out}/{work}")
+    assert {(r.sales_order_number, r.order_year) for r in merged.collect()} == {("SO1", 2024), ("SO2", 2024)}

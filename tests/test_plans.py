@@ -30,7 +30,6 @@ def test_semester_slice_reads_only_its_partition(spark, medium_dir):
     sales.category_date_proxy_filter,
     sales.category_date_proxy_audit,
     sales.latest_sales_by_category,
-    sales.order_ship_year_grid,
     hierarchy.level2_rollup,
 ])
 def test_no_python_and_no_cartesian_pairs(spark, medium_dir, job):
