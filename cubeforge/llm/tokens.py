@@ -8,11 +8,10 @@ from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
-import numpy as np
-
 #: Words remembered per process; beyond that the memory starts anew.
 _REMEMBERED = 1_000_000
-_MARKS = b".,;:!?"
+#: Marks that may end a word; < and > are left out, as they enclose special tokens.
+_MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 # Byte-level vocabularies write bytes without a printable sign as 256, 257, ...
 _SIGNLESS = [*range(33), *range(127, 161), 173]
 _SHOWN = {byte: 256 + place for place, byte in enumerate(_SIGNLESS)}
@@ -26,58 +25,62 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+class _WordIds(dict):
+    """The ids of each word as ready bytes (little-endian, four per id), found when
+    the word is first asked for."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self._model = self.tokenizer.model
+        parts = json.dumps(json.loads(definition)["pre_tokenizer"])
+        self._by_bytes = '"ByteLevel"' in parts and '"add_prefix_space": true' not in parts
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(_MARKS)
+        if core and core != word and core.decode()[-1].lower()[-1].isalpha():
+            ids = self[core] + self[word[len(core):]]
+        elif shown := self._by_bytes and _plain(word):
+            ids = array("I", [token.id for token in self._model.tokenize(shown)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+def _plain(word: bytes) -> str | None:
+    """A word of letters as normalising and splitting leave it; None for others."""
+    if word.isalpha():  # A-Z and a-z only
+        return word.lower().decode()
+    text = word.decode()
+    lower = text.lower()
+    # Python lowers a sigma by its place in the word, the tokenizer does not
+    if lower.isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
+        return lower.encode().decode("latin-1").translate(_SHOWN)
+    return None
+
+
 class WordEncoder:
     """Encodes texts by way of their words.
 
     The tokenizer ignores case and white space and joins nothing across white
     space or between a letter and a mark, so a text's ids are those of its parts
-    in a row.  Most parts occur again and again; their ids are kept as ready bytes
-    (little-endian, four per id).
+    in a row.  Most parts occur again and again and are looked up.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[bytes, bytes] = {}
-        parts = json.dumps(json.loads(definition)["pre_tokenizer"])
-        self._by_bytes = '"ByteLevel"' in parts and '"add_prefix_space": true' not in parts
+        self._ids = _WordIds(definition)
 
     @property
     def vocabulary(self) -> int:
-        return self._tokenizer.get_vocab_size(with_added_tokens=True)
+        return self._ids.tokenizer.get_vocab_size(with_added_tokens=True)
 
     def encode(self, text: bytes) -> bytes:
-        words = text.lower().split()
-        known = self._ids
-        if new := set(words).difference(known):
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join([known[word] for word in words])
-
-    def _learn(self, words: set[bytes]) -> None:
-        known, marked, parts = self._ids, [], set()
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core and core != word and core.decode()[-1].lower()[-1].isalpha():
-                marked.append((word, core, word[len(core):]))
-                parts.update(marked[-1][1:])
-            else:
-                parts.add(word)
-        new = [(part, part.decode()) for part in parts.difference(known)]
-        single = []
-        for part, word in new:
-            # a plain word in lower case is what normalising and splitting leave of it
-            if self._by_bytes and word.isalpha() and word == word.lower() and is_normalized("NFC", word):
-                shown = word if word.isascii() else part.decode("latin-1").translate(_SHOWN)
-                known[part] = array("I", [token.id for token in self._tokenizer.model.tokenize(shown)]).tobytes()
-            else:
-                single.append((part, word))
-        found = self._tokenizer.encode_batch_fast([word for _, word in single], add_special_tokens=False)
-        known.update(zip((part for part, _ in single), (np.array(e.ids, "<u4").tobytes() for e in found)))
-        known.update((word, known[core] + known[mark]) for word, core, mark in marked)
+        if len(self._ids) > _REMEMBERED:
+            self._ids.clear()
+        return b"".join(map(self._ids.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)

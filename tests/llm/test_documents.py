@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cubeforge.llm import licences, lines, mixing, ngram_join, packing, quality_rules, substrings, token_files
 from cubeforge.llm.tokens import encoder, tokenizer_json
@@ -90,10 +91,11 @@ def test_repeated_passages_equal_a_scan_in_order(docs, rows):
 
 
 def test_encoder_equals_the_tokenizer_on_whole_texts(rows):
-    encode = encoder(tokenizer_json())
-    for text in [row[1] or "" for row in rows] + ["Don't!?, “no”", "İ. ΟΔΟΣ, 1.5 áb", "x<|endoftext|>y"]:
+    encode, whole = encoder(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    odd = ["z<|endoftext|>$$", "T\u0308! ÉTÉ*** it's$$ a_b_ 文, Σσ"]
+    for text in odd + [row[1] or "" for row in rows] + ["Don't!?, “no”", "İ. ΟΔΟΣ, 1.5 áb", "x<|endoftext|>y"]:
         ids = np.frombuffer(encode.encode(text.encode()), "<u4").tolist()
-        assert ids == encode._tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids == whole.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("bits", [1, 5, 8, 13, 16, 17, 32])
