@@ -9,7 +9,9 @@ merge decides, per line key of the batch, what the table holds afterwards:
   or if it is as late as the stored line and differs from it.
 
 The result equals a clean load over the stored history plus the batch, and
-applying the same batch twice changes nothing.
+applying the same batch twice changes nothing.  A key rejected earlier has no
+stored line to compare with; the quarantine table tells since when, and only a
+later version brings the key back.
 
 Only the partitions that hold a key of the batch, or receive one, are
 rewritten.  The new content of those partitions is first written in full to a
@@ -30,6 +32,7 @@ from cubeforge.operators.clean import (
     CLEAN_COLUMNS,
     LINE_KEY,
     clean_from_resolved,
+    quarantine_order_lines,
     read_clean_lines,
     resolve_line_versions,
 )
@@ -38,17 +41,24 @@ from cubeforge.sources.tables import validate_schema
 PARTITION_COLUMNS = ["measure_group", "order_year"]
 
 
-def merged_partitions(existing: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merged_partitions(existing: DataFrame, batch_raw: DataFrame,
+                      quarantine: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The new content of every touched partition, and the touched partitions.
 
     Returns ``(content, touched)``: ``content`` holds the clean columns of
     every line the touched partitions keep or receive; ``touched`` lists the
     ``(measure_group, order_year)`` pairs that hold or receive a batch key.
+    Batch lines no later than their key's last row in ``quarantine`` stay out.
     """
     batch_raw = validate_schema(batch_raw, "order_lines")
     resolved = resolve_line_versions(batch_raw)
     batch_keys = resolved.select(*LINE_KEY, F.col("latest.load_ts").alias("_b_ts"))
     batch_lines = clean_from_resolved(resolved)
+    if quarantine is not None:
+        rejected = quarantine.groupBy(*LINE_KEY).agg(F.max("load_ts").alias("_r_ts"))
+        batch_lines = batch_lines.join(rejected, LINE_KEY, "left").where(
+            F.col("_r_ts").isNull() | (F.col("load_ts") > F.col("_r_ts"))
+        ).drop("_r_ts")
 
     hit = existing.join(batch_keys, LINE_KEY, "inner")
     candidate = batch_lines.join(
@@ -73,7 +83,28 @@ def merged_partitions(existing: DataFrame, batch_raw: DataFrame) -> tuple[DataFr
     return untouched_rows.unionByName(winners), touched
 
 
-def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str) -> DataFrame:
+def newly_rejected(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
+    """Quarantine rows of the batch: those its own load rejects, and lines as
+    late as a stored line that differs from them.  Rows older than the stored line
+    decide nothing and are left out."""
+    batch_raw = validate_schema(batch_raw, "order_lines")
+    resolved = resolve_line_versions(batch_raw)
+    own = quarantine_order_lines(batch_raw, resolved)
+    stored = existing.select(*LINE_KEY, F.col("load_ts").alias("_s_ts"), F.struct(*CLEAN_COLUMNS).alias("_stored"))
+    lines = clean_from_resolved(resolved).select(*LINE_KEY, F.struct(*CLEAN_COLUMNS).alias("_line"))
+    ties = (
+        resolved.join(lines, LINE_KEY).join(stored, LINE_KEY)
+        .where((F.col("latest.load_ts") == F.col("_s_ts")) & ~F.col("_line").eqNullSafe(F.col("_stored")))
+        .select(*LINE_KEY, "latest.load_ts", "latest.channel", "latest.order_date",
+                F.lit("ambiguous_version").alias("reason"), F.lit(1).cast("bigint").alias("copies"))
+    )
+    later = own.join(stored.drop("_stored"), LINE_KEY, "left").where(
+        F.col("_s_ts").isNull() | (F.col("load_ts") >= F.col("_s_ts"))
+    )
+    return later.select(*own.columns).unionByName(ties)
+
+
+def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Merge ``batch_raw`` into the clean fact stored at ``table_path``.
 
     ``work_dir`` is a folder this merge owns, stable for one batch; the
@@ -81,6 +112,10 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str) -> DataFra
     there.  Returns the table as read back after the merge.  A partition that
     loses all its lines is overwritten with one row without an order number, which
     readers of the table leave out: dynamic overwrite cannot empty a partition.
+
+    ``quarantine_path`` is the quarantine table of the load; the merge respects it
+    and adds the rows it rejects.  Without it, an old version that arrives after its
+    key was rejected is taken for a new line.
     """
     spark = batch_raw.sparkSession
     staged = f"{work_dir}/content"
@@ -90,7 +125,10 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str) -> DataFra
         return read_clean_lines(spark, table_path)
     if not _marked(spark, mark):
         existing = read_clean_lines(spark, table_path)
-        content, touched = merged_partitions(existing, batch_raw)
+        quarantine = spark.read.parquet(quarantine_path) if quarantine_path else None
+        content, touched = merged_partitions(existing, batch_raw, quarantine)
+        if quarantine_path:
+            newly_rejected(existing, batch_raw).write.mode("overwrite").parquet(f"{work_dir}/rejected")
         touched.write.mode("overwrite").parquet(touched_path)
         (
             content.hint("rebalance", *PARTITION_COLUMNS)
@@ -112,6 +150,12 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str) -> DataFra
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
     )
+    if quarantine_path:
+        # a merge stopped after this step does not list its rows again
+        listed = spark.read.parquet(quarantine_path).select(*LINE_KEY, "load_ts")
+        spark.read.parquet(f"{work_dir}/rejected").join(listed, [*LINE_KEY, "load_ts"], "left_anti").write.mode(
+            "append"
+        ).parquet(quarantine_path)
     spark.range(1).write.mode("overwrite").parquet(done)
     return read_clean_lines(spark, table_path)
 

@@ -48,7 +48,7 @@ def order_lines_upsert(spark: SparkSession, folder: str, batch_from: str = UPSER
     batch = raw.where(F.col("load_ts") >= F.lit(batch_from).cast("timestamp"))
     out = new_output_dir(spark, "order_lines_upsert")
     load_order_lines(before, f"{out}/clean", f"{out}/quarantine")
-    return merge_batch(f"{out}/clean", batch, f"{out}/merge")
+    return merge_batch(f"{out}/clean", batch, f"{out}/merge", f"{out}/quarantine")
 
 
 def fact_unknown_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,3 +94,21 @@ def test_merge_empties_a_partition_and_is_not_replayed(spark):
     for work, batch in (("first", moved), ("second", later), ("first", moved)):
         merged = merge_batch(f"{out}/clean", spark.createDataFrame([batch], SCHEMA), f"{out}/{work}")
     assert {(r.sales_order_number, r.order_year) for r in merged.collect()} == {("SO1", 2024), ("SO2", 2024)}
+
+
+def test_merge_keeps_a_rejected_key_out_until_a_later_version(spark):
+    out = tempfile.mkdtemp(prefix="merge-")
+    paths = f"{out}/clean", f"{out}/quarantine"
+    raw = [_line("SO1", 1, "Internet", 1, "1.00"), _line("SO2", 1, "", 10, "2.00"), _line("SO3", 1, "Internet", 10, "3.00")]
+    load_order_lines(spark.createDataFrame(raw, SCHEMA), *paths)
+    batches = [
+        [_line("SO2", 1, "Internet", 5, "2.00"), _line("SO3", 1, "Internet", 10, "4.00")],  # too old; a tie
+        [_line("SO3", 1, "Internet", 9, "5.00")],                                        # older than the tie
+        [_line("SO2", 1, "Internet", 12, "6.00")],
+    ]
+    for number, batch in enumerate(batches):
+        raw += batch
+        merged = merge_batch(paths[0], spark.createDataFrame(batch, SCHEMA), f"{out}/{number}", paths[1])
+        want = clean_order_lines(spark.createDataFrame(raw, SCHEMA)).collect()
+        assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want))
+    assert {r.sales_order_number for r in merged.collect()} == {"SO1", "SO2"}
