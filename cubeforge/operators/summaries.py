@@ -7,11 +7,10 @@ designs are stored in one summary table, partitioned by ``measure_group``,
 grain is NULL in its rows.  A build log records, per design and fact
 partition, when it was built and how many lines it read.
 
-Plan shape.  Every design is computed in one pass over the fact: the fact's
-level columns are grouped by ``GROUPING SETS``, one set per distinct grain,
-and each output row is routed to its designs by its grouping id.  Spark
-combines each set map-side before the shuffle, so a hot partition (one
-channel and year holding a third of the lines) costs one row per task and
+Plan shape.  Every design is computed in one pass over the fact: lines are
+summed once at the finest grain, and these sums are added up over the levels of
+each design.  Spark combines them map-side before the shuffle, so a hot partition
+(one channel and year holding a third of the lines) costs one row per task and
 cell.  Refreshing rewrites only the partitions that need it, with dynamic
 partition overwrite.
 
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,10 +129,26 @@ STORE_SCHEMA = (
 
 
 def read_summary(spark, store: str, measure_group: str, aggregation_name: str) -> DataFrame:
-    """One design's rows; the filters prune the store to its partitions."""
+    """One design's rows; the filters prune the store to its partitions.  A
+    refresh leaves a row of no lines in a partition that lost all of them."""
     return (
         spark.read.schema(STORE_SCHEMA).parquet(store)
         .where((F.col("measure_group") == measure_group) & (F.col("aggregation_name") == aggregation_name))
+        .where("line_count > 0")
+    )
+
+
+def stored_line_counts(spark, store: str) -> DataFrame:
+    """``(measure_group, aggregation_name, partition_year, stored_lines)``: how many
+    lines each stored summary partition was built from; none if there is no store."""
+    try:
+        rows = spark.read.schema(STORE_SCHEMA).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], STORE_SCHEMA)
+    return rows.groupBy("measure_group", "aggregation_name", F.col("order_year").alias("partition_year")).agg(
+        F.sum("line_count").alias("stored_lines")
     )
 
 

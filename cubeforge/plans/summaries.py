@@ -22,6 +22,7 @@ from cubeforge.operators.summaries import (
     last_good_builds,
     read_summary,
     reaggregate,
+    stored_line_counts,
     summarize,
     write_summaries,
 )
@@ -229,28 +230,40 @@ def late_rows_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_summaries(fact: DataFrame, designs: DataFrame, store: str, log: str) -> DataFrame:
-    """Rebuild the summary partitions that are missing or stale and log them.
+    """Bring every stored summary to what a full build would give, and log it.
 
     ``fact`` is :func:`summary_fact` over the current clean lines; the log at
     ``log`` holds every build of ``store`` so far.
 
+    Missing and stale partitions are rebuilt.  So are partitions that only lost
+    lines, to a revision that moved them elsewhere or withdrew them: no line in them
+    is newer than the build, so what they hold now is part of what was summarised,
+    and the line counts differ exactly if something left.  ``action`` tells what the
+    audit of the log asked for, so such a partition reads 'kept'.
+
     The audit is materialised before anything is written, so the returned
     actions describe the state found, not the state left.  Only the rebuilt
     ``(group, design, year)`` partitions of ``store`` are rewritten.
     """
     spark = fact.sparkSession
+    keys = ["measure_group", "partition_year", "aggregation_name"]
     builds = spark.read.schema(BUILD_LOG_SCHEMA).parquet(log)
-    audit = cut_lineage(audit_summaries(fact_partitions(fact), designs, builds))
-    todo = audit.where(F.col("status").isin("missing", "stale"))
-    wanted = todo.select(
-        "measure_group", F.col("partition_year").alias("order_year"), "aggregation_name"
-    )
-    declared = declared_designs(designs)
-    facts = fact.join(wanted.select("measure_group", "order_year").distinct(), ["measure_group", "order_year"],
-                      "left_semi")
-    rows = summarize(facts, declared).join(wanted, ["measure_group", "aggregation_name", "order_year"], "left_semi")
+    audit = audit_summaries(fact_partitions(fact), designs, builds)
+    found = cut_lineage(audit.join(stored_line_counts(spark, store), keys, "full"))
+    outdated = F.col("status").isin("missing", "stale")
+    lines = F.coalesce("line_count", F.lit(0))
+    todo = found.where(
+        F.coalesce(outdated, F.lit(False)) | (lines != F.coalesce("stored_lines", F.lit(0)))
+    ).select(*keys, lines.alias("line_count"))
     if todo.limit(1).count():
-        write_summaries(rows, store)
+        wanted = todo.withColumnRenamed("partition_year", "order_year")
+        facts = fact.join(wanted.select("measure_group", "order_year").distinct(), ["measure_group", "order_year"],
+                          "left_semi")
+        rows = summarize(facts, declared_designs(designs)).join(
+            wanted, ["measure_group", "aggregation_name", "order_year"], "left_semi"
+        )
+        emptied = wanted.where("line_count = 0")  # dynamic overwrite cannot empty a partition
+        write_summaries(rows.unionByName(emptied, allowMissingColumns=True), store)
         build_records(todo, builds).write.mode("append").parquet(log)
-    action = F.when(F.col("status").isin("missing", "stale"), F.lit("rebuilt")).otherwise(F.lit("kept"))
-    return audit.select("measure_group", "partition_year", "aggregation_name", action.alias("action"), "line_count")
+    action = F.when(outdated, F.lit("rebuilt")).otherwise(F.lit("kept"))
+    return found.where("status is not null").select(*keys, action.alias("action"), "line_count")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
 
-from cubeforge.operators.summaries import declared_designs, summarize
+from cubeforge.operators.summaries import BUILD_LOG_SCHEMA, declared_designs, read_summary, summarize
+from cubeforge.plans.summaries import build_all_summaries, refresh_summaries
 
 FACT = (
     "measure_group string, order_year int, order_semester int, order_date date, ship_year int, category string, "
@@ -33,3 +35,23 @@ def test_designs_with_reordered_levels_have_every_row_once(spark):
 def test_unknown_levels_are_rejected(spark):
     with pytest.raises(ValueError, match="colour"):
         declared_designs(spark.createDataFrame([("Internet Sales", "a", ["colour"])], DESIGNS))
+
+
+def test_refresh_equals_a_full_build_after_lines_have_moved(spark):
+    def fact(*lines):
+        rows = [("Internet Sales", year, 1, dt.date(year, 5, 1), year, "Bikes", 1, 2, 1, Decimal(amount), loaded)
+                for year, amount, loaded in lines]
+        return spark.createDataFrame(rows, f"{FACT}, load_ts timestamp")
+
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2100, 1, 1)
+    designs = spark.createDataFrame([("Internet Sales", "a", ["calendar_year"])], DESIGNS)
+    out = tempfile.mkdtemp(prefix="summaries-")
+    store, log = f"{out}/store", f"{out}/log"
+    none = spark.createDataFrame([], BUILD_LOG_SCHEMA)
+    build_all_summaries(fact((2022, "5.00", early), (2023, "10.00", early), (2023, "20.00", early)), designs, none, store, log)
+    # the lines of 5.00 and 10.00 were revised and are now of 2024
+    now = fact((2024, "5.00", late), (2024, "10.00", late), (2023, "20.00", early))
+    actions = {r.partition_year: (r.action, r.line_count) for r in refresh_summaries(now, designs, store, log).collect()}
+    assert actions == {2023: ("kept", 1), 2024: ("rebuilt", 2)}
+    stored = {r.calendar_year: r.sales_amount for r in read_summary(spark, store, "Internet Sales", "a").collect()}
+    assert stored == {2023: Decimal("20.00"), 2024: Decimal("15.00")}
