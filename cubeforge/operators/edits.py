@@ -7,14 +7,14 @@ Assignments read the old row, as in SQL ``UPDATE``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cubeforge.functions.text import fold_key
+from cubeforge.operators.positions import carry_last, with_position
+from cubeforge.session import cut_lineage
 
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -44,67 +44,40 @@ def update_at(indexed: DataFrame, positions: Sequence[int] | DataFrame,
 
 # --- optimistic edits -----------------------------------------------------------------
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("edit_id", T.LongType()),
-    T.StructField("session_id", T.LongType()),
-    T.StructField("row_nr", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("before", T.StringType()),
-    T.StructField("after", T.StringType()),
-])
-
-
-def _edit_judge():
-    """The fold over sorted edits, built here so that Spark ships it to
-    Python workers by value."""
-
-    def _judge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Judge edits arriving sorted by (row_nr, committed_at, edit_id).
-
-        The state of the current ``row_nr`` (how many rows carry it, and the
-        ``data_type`` of the single one) is carried from one edit to the next and
-        across batches, so memory stays one batch whatever the group size.
-        """
-        current = object()
-        rows = 0
-        value = None
-        for batch in batches:
-            outcome, before, after = [], [], []
-            for row_nr, start_rows, start_value, kind, read, new in zip(
-                batch["row_nr"], batch["start_rows"], batch["start_value"], batch["kind"],
-                batch["read_data_type"], batch["new_data_type"],
-            ):
-                if row_nr != current:
-                    current = row_nr
-                    rows = 0 if pd.isna(start_rows) else int(start_rows)
-                    value = None if pd.isna(start_value) else start_value
-                if rows == 0:
-                    outcome.append("missing"); before.append(None); after.append(None)
-                    continue
-                if rows > 1:
-                    outcome.append("ambiguous"); before.append(None); after.append(None)
-                    continue
-                read = None if pd.isna(read) else read
-                if read != value or kind not in ("update", "delete"):
-                    outcome.append("conflict"); before.append(value); after.append(value)
-                    continue
-                outcome.append("applied"); before.append(value)
-                if kind == "delete":
-                    rows = 0
-                    value = None
-                    after.append(None)
-                else:
-                    value = None if pd.isna(new) else new
-                    after.append(value)
-            yield pd.DataFrame({
-                "edit_id": batch["edit_id"], "session_id": batch["session_id"], "row_nr": batch["row_nr"],
-                "kind": batch["kind"], "committed_at": batch["committed_at"],
-                "outcome": outcome, "before": before, "after": after,
-            })
-
-    return _judge_sorted
+def _applied_positions(ordered: DataFrame, key: str, num_partitions: int | None) -> DataFrame:
+    """``pos`` of the edits that apply, among edits in commit order per key.
+
+    The first edit that read the starting value applies; after an applied update,
+    the next one to apply is the first later edit that read its new value.
+    Those links are found for all edits at once, then followed from the first
+    edit on in steps that double in length.
+    """
+    able = ordered.where(F.col("kind").isin("update", "delete"))
+    first = able.where(F.col("read_data_type").eqNullSafe(F.col("start_value"))).groupBy(key).agg(
+        F.min("pos").alias("pos")
+    )
+    reads = able.select(key, F.col("read_data_type").alias("_text"), "pos", F.lit(True).alias("_reads"))
+    leaves = able.where("kind = 'update'").select(
+        key, F.col("new_data_type").alias("_text"), "pos", F.lit(False).alias("_reads")
+    )
+    reader = F.struct(F.col(key).alias("key"), F.col("_text").alias("text"), F.col("pos").alias("pos"))
+    links = carry_last(
+        reads.unionByName(leaves), [F.col(key), F.col("_text"), F.col("pos").desc(), F.col("_reads")],
+        F.when(F.col("_reads"), reader), "_later", num_partitions,
+    ).where(
+        ~F.col("_reads") & (F.col("_later.key") == F.col(key)) & F.col("_later.text").eqNullSafe(F.col("_text"))
+    )
+    jumps = cut_lineage(links.select(F.col("pos").alias("_from"), F.col("_later.pos").alias("_to")))
+    applied = newest = cut_lineage(first.select("pos"))
+    while not newest.isEmpty():
+        newest = cut_lineage(applied.join(jumps, F.col("pos") == F.col("_from")).select(F.col("_to").alias("pos")))
+        applied = applied.unionByName(newest)
+        onward = jumps.select(F.col("_from").alias("_via"), F.col("_to").alias("_end"))
+        jumps = cut_lineage(
+            jumps.join(onward, F.col("_to") == F.col("_via")).select("_from", F.col("_end").alias("_to"))
+        )
+    return applied
+
 
 def judge_edits(table: DataFrame, edits: DataFrame, key: str = "row_nr", value: str = "data_type",
                 num_partitions: int | None = None) -> DataFrame:
@@ -118,18 +91,16 @@ def judge_edits(table: DataFrame, edits: DataFrame, key: str = "row_nr", value:
 
     Plan: the starting state of each key is one aggregation of ``table``.
     Edits of a key with no row or several rows at the start can change
-    nothing, so they are answered by column expressions wherever they are.
-    Only edits of keys with exactly one row need the sequential fold: they
-    are hash-partitioned by key, sorted by commit time, and each partition is
-    folded in order by an Arrow-batched Python function, so edits of one key
-    are never seen out of commit order.
+    nothing, so they are answered by column expressions.  The others are put in
+    commit order, the applied ones are found, and every edit is told what the
+    last applied one before it left.  All of that works on ranges of edits, so a
+    row edited very often is spread over many tasks.
     """
     start = (
         table.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("start_rows"), F.max(value).alias("start_value"))
     )
-    parts = num_partitions or int(edits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = edits.select(
         "edit_id", "session_id", key, fold_key("edit_kind").alias("kind"),
         "read_data_type", "new_data_type", "committed_at",
@@ -142,13 +113,24 @@ def judge_edits(table: DataFrame, edits: DataFrame, key: str = "row_nr", value:
         F.lit(None).cast("string").alias("before"),
         F.lit(None).cast("string").alias("after"),
     )
-    folded = (
-        joined.where(single)
-        .repartition(parts, key)
-        .sortWithinPartitions(key, "committed_at", "edit_id")
-        .mapInPandas(_edit_judge(), OUTCOME_SCHEMA)
+    ordered = with_position(
+        joined.where(single), [F.col(key), F.col("committed_at"), F.col("edit_id")], num_partitions
+    )
+    applied = _applied_positions(ordered, key, num_partitions).withColumn("_applied", F.lit(True))
+    marked = ordered.join(applied, "pos", "left").withColumn("_applied", F.coalesce("_applied", F.lit(False)))
+    left = F.when(F.col("kind") == "update", F.col("new_data_type"))
+    change = F.struct(F.col(key).alias("key"), F.col("kind").alias("kind"), left.alias("text"))
+    known = carry_last(marked, [F.col("pos")], F.when(F.col("_applied"), change), "_last", num_partitions)
+    changed = F.coalesce(F.col("_last.key") == F.col(key), F.lit(False))
+    gone = changed & (F.col("_last.kind") == "delete")
+    before = F.when(changed, F.col("_last.text")).otherwise(F.col("start_value"))
+    judged = known.select(
+        "edit_id", "session_id", key, "kind", "committed_at",
+        F.when(F.col("_applied"), "applied").when(gone, "missing").otherwise("conflict").alias("outcome"),
+        before.alias("before"),
+        F.when(F.col("_applied"), left).otherwise(before).alias("after"),
     )
-    return folded.unionByName(fixed)
+    return judged.unionByName(fixed)
 
 
 def apply_judged_edits(table: DataFrame, judged: DataFrame, key: str = "row_nr",

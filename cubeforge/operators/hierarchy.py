@@ -5,13 +5,13 @@ A root is a node whose parent is NULL or itself.  A node is reached when its
 chain of parents arrives at a root; every other node lies under an orphan (a
 parent key that no node has) or a cycle.
 
-Plan shape.  :func:`walk_from_roots` goes down one level per step: the
-current frontier joins the child edges on the parent key.  The edges are
-hash-partitioned by parent once and materialised, so each step shuffles only
-the frontier, never the whole table again; every frontier is materialised
-too, so a lost executor recomputes one level, not the whole walk.  Each
-reached node carries its path from the root (an array as long as the tree is
-deep), from which levels, closures and level columns are plain projections.
+Plan shape.  :func:`walk_from_roots` doubles the part of the chain it knows
+with every join, so a tree of a thousand levels takes ten joins, not a thousand.
+Both sides of each join are shuffled, so adaptive execution can split a parent
+with very many children, and every step is materialised, so a lost executor
+recomputes one step.  Each reached node carries its path from the root (an array
+as long as the tree is deep), from which levels, closures and level columns are
+plain projections.
 Unreached nodes are classified by pointer doubling (:func:`classify_unreached`)
 in ``log2(unreached)`` self-joins, however long their chains are.
 """
@@ -31,41 +31,31 @@ def is_root(key: str = "key", parent: str = "parent"):
     return F.col(parent).isNull() | (F.col(parent) == F.col(key))
 
 
-def walk_from_roots(nodes: DataFrame, key: str, parent: str, max_depth: int | None = None,
-                    num_partitions: int | None = None) -> DataFrame:
+def walk_from_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """Every node reached from a root, with ``level`` (1 for roots) and
     ``path`` (keys from the root down to the node itself).
 
-    The walk stops when a level is empty.  With ``max_depth`` it raises as
-    soon as a node lies deeper, instead of truncating.
+    A node knows the end of its path and the node ``_above`` that end; putting
+    that node's own end in front doubles it.  Ends that arrive at a root are
+    whole.  A step that completes no path has none left to complete: what
+    remains hangs under a missing parent or a cycle.
     """
-    spark = nodes.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = cut_lineage(
-        nodes.where(~is_root(key, parent))
-        .select(F.col(key).alias("_child"), F.col(parent).alias("_parent"))
-        .repartition(parts, "_parent")
-    )
-    frontier = cut_lineage(
-        nodes.where(is_root(key, parent)).select(F.col(key).alias("_key"), F.array(F.col(key)).alias("path"))
-    )
-    levels = []
-    depth = 1
-    while frontier.limit(1).count() > 0:
-        if max_depth is not None and depth > max_depth:
-            raise ValueError(f"hierarchy is deeper than {max_depth} levels")
-        levels.append(frontier.withColumn("level", F.lit(depth)))
-        step = frontier.join(edges, F.col("_key") == F.col("_parent"), "inner").select(
-            F.col("_child").alias("_key"), F.array_append(F.col("path"), F.col("_child")).alias("path")
+    step = cut_lineage(nodes.select(
+        F.col(key).alias("_key"), F.when(~is_root(key, parent), F.col(parent)).alias("_above"),
+        F.array(key).alias("path"),
+    ))
+    reached = complete = step.where("_above is null")
+    while not complete.isEmpty():
+        partial = step.where("_above is not null")
+        upper = reached.unionByName(partial).select(
+            F.col("_key").alias("_upper"), F.col("_above").alias("_next"), F.col("path").alias("_front")
         )
-        frontier = cut_lineage(step)
-        depth += 1
-    if not levels:
-        return spark.createDataFrame([], "key bigint, level int, path array<bigint>").withColumnRenamed("key", key)
-    reached = levels[0]
-    for more in levels[1:]:
-        reached = reached.unionByName(more)
-    return reached.select(F.col("_key").alias(key), F.col("level").cast("int").alias("level"), "path")
+        step = cut_lineage(partial.join(upper, F.col("_above") == F.col("_upper")).select(
+            "_key", F.col("_next").alias("_above"), F.concat("_front", "path").alias("path")
+        ))
+        complete = step.where("_above is null")
+        reached = reached.unionByName(complete)
+    return reached.select(F.col("_key").alias(key), F.size("path").alias("level"), "path")
 
 
 def classify_unreached(nodes: DataFrame, reached: DataFrame, key: str, parent: str) -> DataFrame:

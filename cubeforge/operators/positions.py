@@ -73,6 +73,35 @@ def with_position(df: DataFrame, order_by: Sequence[Column], num_partitions: int
     )
 
 
+def carry_last(df: DataFrame, order_by: Sequence[Column], value: Column, column: str,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``column``: the last ``value`` that is not NULL among the rows before,
+    in the order of ``order_by``.
+
+    As in :func:`with_position`, each range of rows is searched by itself, and
+    one row per range carries the last value on to the ranges after it.
+    """
+    ranged = cut_lineage(
+        df.withColumn("_value", value)
+        .repartitionByRange(_partition_count(df, num_partitions), *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    ends = ranged.groupBy("_part").agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_row"))).alias("_end")
+    )
+    parts_before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_part", F.last("_end", ignorenulls=True).over(parts_before).alias("_carried"))
+    rows_before = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_own", F.last("_value", ignorenulls=True).over(rows_before))
+        .join(F.broadcast(carried), "_part")
+        .withColumn(column, F.coalesce("_own", "_carried"))
+        .drop("_value", "_part", "_row", "_own", "_carried")
+    )
+
+
 def row_count(df: DataFrame) -> Column:
     """The number of rows of ``df`` as a scalar subquery column."""
     return df.agg(F.count(F.lit(1))).scalar()

@@ -1,198 +1,120 @@
 """Daily sales per channel group, kept up to date from a stream of raw order
 lines that arrive late, repeated and revised.
 
-Stage 1 is a stateful operator keyed by the line key.  Its state is what the
-clean load would decide for the key so far: the latest ``load_ts``, the
-fingerprints of the distinct rows seen at that time, and what the key
-currently contributes to the daily totals.  When a micro-batch brings rows
-for the key, the decision is redone and, if it changed, the old contribution
-is retracted and the new one added: the operator emits *deltas*.  A repeat
-changes nothing; a revision moves the line to its new day; a later version
-that is invalid or ambiguous withdraws the line.
-
-Stage 2 sums each micro-batch's deltas per day and writes them under the
-batch id.  A replayed micro-batch (after a restart) recomputes the same
-deltas from the same checkpointed state and overwrites its own folder, so
-nothing is counted twice.  Current totals are the sum of all delta folders;
-every folder is also the list of days that batch changed.
-
-State size is one small record per line key, held in Spark's state store and
-checkpointed with the stream; the Python function sees one key at a time.
+The stream resolves line versions with the clean load's own aggregation
+(:func:`resolve_line_versions`); Spark's state store holds one record per line
+key.  Each micro-batch yields the keys it touched, as they now stand, and two
+folders are written under its batch id:
+
+* ``lines``: these keys, with what each now adds to the totals (NULL for a
+  line that is invalid or ambiguous);
+* ``changes``: per channel group and day, what the batch added to and took from
+  the totals: the new lines less what the same keys had in earlier batches.
+
+A repeat changes nothing, and a revision moves a line to its new day.  Current
+totals are the sum of all changes.  A micro-batch that runs again after a stop
+reads only batches before it and overwrites its own folders, so nothing counts
+twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cubeforge.functions.measures import channel_to_measure_group
-from cubeforge.operators.clean import LINE_KEY, is_valid_line
+from cubeforge.operators.clean import LINE_KEY, resolve_line_versions
 from cubeforge.operators.cube import MONEY_SUM
 from cubeforge.sources.tables import SCHEMAS
 
 RAW_SCHEMA = T.StructType([T.StructField(c, t) for c, t in SCHEMAS["order_lines"]])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ts", T.LongType()),
-    T.StructField("prints", T.ArrayType(T.StringType())),
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("group", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("cents", T.LongType()),
-    T.StructField("qty", T.LongType()),
-])
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("measure_group", T.StringType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("d_cents", T.LongType()),
-    T.StructField("d_amounts", T.LongType()),
-    T.StructField("d_quantity", T.LongType()),
-    T.StructField("d_lines", T.LongType()),
-])
-
-
-def prepared_rows(raw: DataFrame) -> DataFrame:
-    """The columns the stateful stage needs, computed JVM-side: time in
-    microseconds, a fingerprint of the whole raw row (NULLs written out, so
-    rows differing only in where a NULL sits differ), validity, channel
-    group, and the amount in cents."""
-    payload = [c for c in raw.columns if c not in LINE_KEY and c != "load_ts"]
-    fingerprint = F.sha2(F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}), 256)
-    return raw.select(
-        *LINE_KEY,
-        F.unix_micros("load_ts").alias("ts"),
-        fingerprint.alias("print"),
-        is_valid_line(F.col("order_date"), F.col("channel")).alias("valid"),
-        channel_to_measure_group(F.col("channel")).alias("group"),
-        F.col("order_date").alias("day"),
-        (F.col("sales_amount") * 100).cast("bigint").alias("cents"),
-        F.col("order_quantity").cast("bigint").alias("qty"),
+LINE_SCHEMA = (
+    "sales_order_number string, line_number int, measure_group string, order_date date, "
+    "sales_amount decimal(18,2), order_quantity int, batch_id bigint"
+)
+CHANGE_SCHEMA = (
+    "measure_group string, order_date date, sales_amount decimal(28,2), amounts bigint, "
+    "order_quantity bigint, line_count bigint, batch_id bigint"
+)
+_COUNTED = ["measure_group", "order_date", "sales_amount", "order_quantity"]
+
+
+def current_lines(raw: DataFrame) -> DataFrame:
+    """Every line key with what it adds to the totals; NULLs if it adds nothing."""
+    resolved = resolve_line_versions(raw)
+    counts = F.col("valid") & ~F.col("ambiguous")
+    values = [
+        channel_to_measure_group(F.col("latest.channel")), F.col("latest.order_date"),
+        F.col("latest.sales_amount"), F.col("latest.order_quantity"),
+    ]
+    return resolved.select(*LINE_KEY, *[F.when(counts, v).alias(name) for v, name in zip(values, _COUNTED)])
+
+
+def _changes(lines: DataFrame, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` changes in the totals, per channel group and day."""
+    new = lines.where(F.col("batch_id") == batch_id)
+    touched = new.select(*[F.col(k).alias(f"_{k}") for k in LINE_KEY])
+    earlier = lines.where(F.col("batch_id") < batch_id).join(
+        touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LINE_KEY], "left_semi"
     )
-
-
-def _state_updater():
-    """The per-key update, built here so that Spark ships it to Python
-    workers by value."""
-    columns = [f.name for f in DELTA_SCHEMA.fields]
-
-    def _line_state_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        """Redo the clean-load decision of one line key and emit the change.
-
-        Works on NumPy arrays of each batch; a key usually brings one row.
-        """
-        if state.exists:
-            ts, prints, ok, group, day, cents, qty = state.get
-            prints = list(prints)
-        else:
-            ts, prints, ok, group, day, cents, qty = None, [], False, None, None, None, None
-        old = (ok, group, day, cents, qty)
-        latest = {}
-        for pdf in batches:
-            stamps = pdf["ts"].to_numpy()
-            top = int(stamps.max())
-            if ts is not None and top < ts:
-                continue
-            if ts is None or top > ts:
-                ts, prints, latest = top, [], {}
-            picked = (stamps == top).nonzero()[0]
-            fps = pdf["print"].to_numpy()
-            for i in picked:
-                latest.setdefault(fps[i], (pdf, i))
-        new_prints = [p for p in latest if p not in prints]
-        if new_prints:
-            prints = prints + new_prints
-            if len(prints) == 1:
-                pdf, i = latest[prints[0]]
-                ok = bool(pdf["valid"].iat[i])
-                group, day = pdf["group"].iat[i], pdf["day"].iat[i]
-                amount = pdf["cents"].iat[i]
-                cents = None if pd.isna(amount) else int(amount)
-                qty = int(pdf["qty"].iat[i])
-            else:
-                ok, group, day, cents, qty = False, None, None, None, None
-        state.update((ts, prints, ok, group, day, cents, qty))
-        if (ok, group, day, cents, qty) == old:
-            return
-        out = {c: [] for c in columns}
-        if old[0]:
-            _, g, d, c, q = old
-            for name, value in zip(columns, (g, d, -(c or 0), -(0 if c is None else 1), -q, -1)):
-                out[name].append(value)
-        if ok:
-            for name, value in zip(columns, (group, day, cents or 0, 0 if cents is None else 1, qty, 1)):
-                out[name].append(value)
-        if out["d_lines"]:
-            yield pd.DataFrame(out)
-
-    return _line_state_update
-
-
-def line_deltas(raw_stream: DataFrame) -> DataFrame:
-    """The streaming deltas of the daily totals (stage 1)."""
-    return (
-        prepared_rows(raw_stream)
-        .groupBy(*LINE_KEY)
-        .applyInPandasWithState(
-            _state_updater(), DELTA_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
-        )
+    old = earlier.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*_COUNTED), "batch_id").alias("_old")).select("_old.*")
+    signed = new.select(*_COUNTED, F.lit(1).alias("sign")).unionByName(old.withColumn("sign", F.lit(-1)))
+    summed = signed.where("measure_group is not null").groupBy("measure_group", "order_date").agg(
+        F.sum(F.col("sales_amount") * F.col("sign")).cast(MONEY_SUM).alias("sales_amount"),
+        F.sum(F.when(F.col("sales_amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
+        F.sum(F.col("order_quantity").cast("bigint") * F.col("sign")).alias("order_quantity"),
+        F.sum("sign").alias("line_count"),
     )
+    numbers = ["sales_amount", "amounts", "order_quantity", "line_count"]
+    return summed.where(F.greatest(*[F.abs(F.coalesce(F.col(c), F.lit(0))) for c in numbers]) > 0)
 
 
-def _delta_sink(output_dir: str):
+def _sink(output_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("measure_group", "order_date").agg(
-            *[F.sum(c).alias(c) for c in ("d_cents", "d_amounts", "d_quantity", "d_lines")]
-        )
-        summed.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output_dir}/lines/batch_id={batch_id}")
+        lines = batch.sparkSession.read.schema(LINE_SCHEMA).parquet(f"{output_dir}/lines")
+        _changes(lines, batch_id).write.mode("overwrite").parquet(f"{output_dir}/changes/batch_id={batch_id}")
 
     return write_batch
 
 
 def run_daily_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                     files_per_trigger: int = 1) -> None:
+                     files_per_trigger: int | None = None) -> None:
     """Process every file that has landed in ``source_dir`` and stop.
 
     ``checkpoint_dir`` holds the stream's offsets and state; calling again
     with the same folders resumes where the last run stopped, and only files
-    landed since are read.
+    landed since are read.  ``files_per_trigger`` bounds a micro-batch; without
+    it, one takes all that has landed.
     """
-    stream = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (
-        line_deltas(stream)
+        current_lines(reader.parquet(source_dir))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_delta_sink(output_dir))
+        .foreachBatch(_sink(output_dir))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def daily_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The updates each batch made to a channel group's day."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{output_dir}/changes")
+
+
 def daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current totals per channel group and day: all delta folders summed,
-    days left without lines dropped."""
-    deltas = spark.read.schema(
-        "measure_group string, order_date date, d_cents bigint, d_amounts bigint, "
-        "d_quantity bigint, d_lines bigint, batch_id bigint"
-    ).parquet(output_dir)
-    summed = deltas.groupBy("measure_group", "order_date").agg(
-        F.sum("d_cents").alias("cents"), F.sum("d_amounts").alias("amounts"),
-        F.sum("d_quantity").alias("quantity"), F.sum("d_lines").alias("lines"),
+    """Current totals per channel group and day; days left without lines are
+    dropped."""
+    summed = daily_changes(spark, output_dir).groupBy("measure_group", "order_date").agg(
+        *[F.sum(c).alias(c) for c in ("sales_amount", "amounts", "order_quantity", "line_count")]
     )
-    return summed.where(F.col("lines") > 0).select(
-        "measure_group",
-        "order_date",
-        F.when(F.col("amounts") > 0, (F.col("cents").cast(MONEY_SUM) / 100).cast(MONEY_SUM)).alias("sales_amount"),
-        F.col("quantity").cast("bigint").alias("order_quantity"),
-        F.col("lines").cast("bigint").alias("line_count"),
+    return summed.where("line_count > 0").select(
+        "measure_group", "order_date",
+        F.when(F.col("amounts") > 0, F.col("sales_amount")).cast(MONEY_SUM).alias("sales_amount"),
+        "order_quantity", "line_count",
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cubeforge.functions.text import append_suffix
@@ -63,6 +65,36 @@ def test_optimistic_edits_follow_commit_order(spark):
     assert after == [(1, "int?"), (3, None), (5, "text"), (6, "a"), (6, "b")]
 
 
+def _judge_one_by_one(values, edits):
+    state, outcomes = dict(values), {}
+    for edit_id, _, row, kind, read, new, _, _ in sorted(edits, key=lambda e: (e[7], e[0])):
+        if row not in state:
+            outcomes[edit_id] = ("missing", None, None)
+        elif state[row] != read:
+            outcomes[edit_id] = ("conflict", state[row], state[row])
+        elif kind == "delete":
+            outcomes[edit_id] = ("applied", state.pop(row), None)
+        else:
+            outcomes[edit_id] = ("applied", read, new)
+            state[row] = new
+    return outcomes
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.randoms(use_true_random=False))
+def test_random_edits_match_a_loop(spark, random):
+    # made-up edits, most of them of row 1
+    values = [(1, "a"), (2, None), (3, "b")]
+    edits = [
+        (i, 1, random.choice([1, 1, 1, 1, 2, 3]), "delete" if random.random() < 0.02 else "update",
+         random.choice(["a", "b", None]), random.choice(["a", "b", None]), T0, T0 + dt.timedelta(minutes=random.randrange(60)))
+        for i in range(80)
+    ]
+    judged = judge_edits(_table(spark, values), spark.createDataFrame(edits, EDITS), num_partitions=5)
+    got = {r.edit_id: (r.outcome, r.before, r.after) for r in judged.collect()}
+    assert got == _judge_one_by_one(values, edits)
+
+
 def test_constraint_checks(spark):
     df = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k bigint")
     keys = {r["k"]: r["occurrences"] for r in key_violations(df, ["k"]).collect()}

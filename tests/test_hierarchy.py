@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cubeforge.operators import hierarchy as tree
 from cubeforge.plans import hierarchy
 from cubeforge.operators.hierarchy import (
     classify_unreached,
@@ -16,6 +17,7 @@ from cubeforge.operators.hierarchy import (
     rollup_to_level,
     walk_from_roots,
 )
+from cubeforge.session import cut_lineage
 
 TREE = [(1, None, 100), (2, 1, 10), (3, 1, None), (4, 2, 1), (5, 4, 2), (6, 6, 50), (7, 6, 5)]
 SCHEMA = "key bigint, parent bigint, amount int"
@@ -76,6 +78,15 @@ def test_orphans_and_cycles_are_reported_not_walked(spark):
                      12: ("cycle", None)}
 
 
+def test_a_long_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(tree, "cut_lineage", lambda df: steps.append(1) or cut_lineage(df))
+    nodes = spark.range(1, 1001).select(F.col("id").alias("key"), F.when(F.col("id") > 1, F.col("id") - 1).alias("parent"))
+    reached = tree.walk_from_roots(nodes, "key", "parent")
+    assert tuple(reached.agg(F.count("key"), F.max("level")).first()) == (1000, 1000)
+    assert len(steps) <= 12
+
+
 def test_too_deep_for_the_level_columns_fails(spark):
     chain = [(1, None, 1)] + [(k, k - 1, 1) for k in range(2, 6)]
     reached = walk_from_roots(spark.createDataFrame(chain, SCHEMA), "key", "parent")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cubeforge.operators.clean import clean_order_lines, load_order_lines, quarantine_order_lines
 from cubeforge.operators.merge import merge_batch
 from cubeforge.sources.tables import SCHEMAS
-from cubeforge.streaming.order_totals import daily_totals, run_daily_totals
+from cubeforge.streaming.order_totals import daily_changes, daily_totals, run_daily_totals
 
 SCHEMA = ", ".join(f"{c} {t.simpleString()}" for c, t in SCHEMAS["order_lines"])
 D = dt.date(2024, 3, 1)
@@ -85,6 +85,23 @@ def test_stream_totals_survive_a_restart(spark):
     ]
 
 
+def test_stream_reports_the_days_that_a_revision_changes(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    moved_to = D + dt.timedelta(days=1)
+    landings = [
+        [_line("SO1", 1, "Internet", 1, "10.00"), _line("SO2", 1, "Internet", 1, "5.00")],
+        [_line("SO1", 1, "Internet", 1, "10.00")],                                # a repeat
+        [_line("SO1", 1, "Internet", 2, "12.00", order_date=moved_to)],
+    ]
+    for number, rows in enumerate(landings):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{work}/source/{number}")
+        run_daily_totals(spark, f"{work}/source/*", f"{work}/ckpt", f"{work}/out")
+    changes = daily_changes(spark, f"{work}/out").collect()
+    assert sorted((r.batch_id, r.order_date, r.sales_amount, r.line_count) for r in changes) == [
+        (0, D, Decimal("15.00"), 2), (2, D, Decimal("-10.00"), -1), (2, moved_to, Decimal("12.00"), 1),
+    ]
+
+
 def test_merge_empties_a_partition_and_is_not_replayed(spark):
     out = tempfile.mkdtemp(prefix="merge-")
     old = _line("SO1", 1, "Internet", 2, "10.00", order_date=dt.date(2023, 5, 1))
