@@ -31,6 +31,8 @@ keeps such a key at one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,8 +75,9 @@ def is_valid_line(order_date: Column, channel: Column) -> Column:
     return order_date.isNotNull() & fold_key(channel).isin("internet", "reseller")
 
 
-def resolve_line_versions(raw: DataFrame) -> DataFrame:
+def resolve_line_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per line key with its latest version and whether it is usable.
+    ``extra`` names further raw columns to keep.
 
     Columns: the key, ``latest`` (struct of ``load_ts``, the row fingerprint
     and the kept columns of the greatest row at the latest ``load_ts``),
@@ -82,7 +85,7 @@ def resolve_line_versions(raw: DataFrame) -> DataFrame:
     (the latest row has an order date and a known channel).
     """
     fingerprint = row_fingerprint(_payload_columns(raw))
-    hi = F.max(F.struct(F.col("load_ts"), fingerprint.alias("fp"), *[F.col(c) for c in KEPT_COLUMNS]))
+    hi = F.max(F.struct(F.col("load_ts"), fingerprint.alias("fp"), *[F.col(c) for c in [*KEPT_COLUMNS, *extra]]))
     lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), fingerprint.alias("fp")))
     resolved = raw.groupBy(*LINE_KEY).agg(hi.alias("latest"), lo.alias("lowest"))
     same = F.col("latest.fp") == F.col("lowest.fp")
@@ -94,7 +97,7 @@ def resolve_line_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_from_resolved(resolved: DataFrame) -> DataFrame:
+def clean_from_resolved(resolved: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Clean lines from :func:`resolve_line_versions`, in the fact's columns."""
     order_date = F.col("latest.order_date")
     return resolved.where(~F.col("ambiguous") & F.col("valid")).select(
@@ -109,13 +112,15 @@ def clean_from_resolved(resolved: DataFrame) -> DataFrame:
         F.col("latest.order_quantity").alias("order_quantity"),
         F.col("latest.sales_amount").alias("sales_amount"),
         F.col("latest.load_ts").alias("load_ts"),
+        *[F.col(f"latest.{c}").alias(c) for c in extra],
     )
 
 
-def clean_order_lines(raw: DataFrame) -> DataFrame:
+def clean_order_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The clean sales fact: one row per line key whose latest version is
-    unique and valid.  Lazy; nothing is written."""
-    return clean_from_resolved(resolve_line_versions(validate_schema(raw, "order_lines")))
+    unique and valid, with the raw columns in ``extra`` besides its own.  Lazy;
+    nothing is written."""
+    return clean_from_resolved(resolve_line_versions(validate_schema(raw, "order_lines"), extra), extra)
 
 
 def quarantine_order_lines(raw: DataFrame, resolved: DataFrame | None = None) -> DataFrame:

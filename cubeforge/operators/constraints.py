@@ -6,9 +6,9 @@ so the checks are queries that list the rows a constraint would reject.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,23 @@ def not_null_violations(df: DataFrame, columns: Sequence[str] | None = None) ->
     return counts.unpivot([], columns, "column_name", "violations")
 
 
+def value_misfits(df: DataFrame, key: str, types: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Values that do not fit the declared types of their columns.
+
+    ``types`` gives, by column, the type's name and the condition under which a
+    value fits.  One row per misfit: ``key``, ``column_name``, ``declared_type``
+    and ``value`` as text.  NULL fits.
+    """
+    found = [
+        F.when(~fits, F.struct(
+            F.lit(column).alias("column_name"), F.lit(name).alias("declared_type"),
+            F.col(column).cast("string").alias("value"),
+        ))
+        for column, (name, fits) in types.items()
+    ]
+    return df.select(key, F.explode(F.array_compact(F.array(*found))).alias("_found")).select(key, "_found.*")
+
+
 def type_violations(df: DataFrame, column: str, dtype: str) -> DataFrame:
     """Rows whose ``column`` is NULL or does not convert to ``dtype``: those an
     ``ALTER COLUMN ... <dtype> NOT NULL`` would reject."""

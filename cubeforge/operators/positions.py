@@ -263,6 +263,25 @@ def replay_sessions(indexed: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def answer_relative(indexed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The relative fetches of scripted sessions, each with its ``anchor``: the
+    position that all requests before it left its session on."""
+    replayed = cut_lineage(replay_positions(requests, row_count(indexed)))
+    before = replayed.select(
+        F.col("session_id").alias("_session"), (F.col("step") + 1).alias("_next"), F.col("pos_after").alias("_anchor")
+    )
+    rows = fetch_projection(indexed).withColumnRenamed("pos", "_found_pos")
+    return (
+        replayed.where(fold_key("fetch_kind") == "relative")
+        .join(before, (F.col("session_id") == F.col("_session")) & (F.col("step") == F.col("_next")), "left")
+        .join(rows, (F.col("fs") == 0) & (F.col("pos_after") == F.col("_found_pos")), "left")
+        .select(
+            "request_id", "session_id", F.coalesce("_anchor", F.lit(0)).cast("bigint").alias("anchor"), "cnt", "fs",
+            F.col("pos_after").alias("pos"), *FETCH_COLUMNS,
+        )
+    )
+
+
 def session_end_positions(replayed: DataFrame) -> DataFrame:
     """The position each session ends on: that of its last request."""
     last = F.max_by(F.col("pos"), F.struct(F.col("step_no"), F.col("request_id")))

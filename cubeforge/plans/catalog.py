@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.functions.text import append_suffix, fold_key
-from cubeforge.operators.constraints import key_violations, not_null_violations
+from cubeforge.operators.constraints import key_violations, not_null_violations, value_misfits
 from cubeforge.operators.edits import apply_judged_edits, judge_edits, update_at, update_where
 from cubeforge.operators.positions import (
+    answer_relative,
     fetch_absolute,
     fetch_page,
     first_rows,
@@ -118,6 +119,21 @@ def fetch_absolute_requests(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_absolute(_indexed(spark, folder), requests)
 
 
+def catalog_type_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog values too large or too long for the types a fetch reads them into."""
+    name = ("sysname", 128)
+    texts = {"obj_name": name, "col_name": name, "data_type": name, "obj_type": ("varchar(2)", 2)}
+    types = {column: (dtype, F.length(column) <= size) for column, (dtype, size) in texts.items()}
+    whole = ("int", F.col("row_nr").between(-(1 << 31), (1 << 31) - 1))
+    return value_misfits(_catalog(spark, folder), "row_nr", {"row_nr": whole} | types)
+
+
+def fetch_session_relative_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every relative fetch with the position its session held before it
+    (``anchor``) and what it returns."""
+    return answer_relative(_indexed(spark, folder), _requests(spark, folder))
+
+
 def fetch_session_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Every scripted cursor session replayed: what each fetch returns."""
     return replay_sessions(_indexed(spark, folder), _requests(spark, folder))

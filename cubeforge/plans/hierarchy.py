@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeforge.functions.text import strip_blanks
+from cubeforge.functions.text import fold_key, strip_blanks
 from cubeforge.operators.cube import MONEY_SUM, RESELLER, attach_cells, cross_members
 from cubeforge.operators.hierarchy import (
     classify_unreached,
@@ -123,6 +123,22 @@ def employee_subtree_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def level2_members_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """The level-2 rollup as each role sees it: a grant shows an employee and
+    everyone below, and only the lines of employees shown count."""
+    reached = reached_employees(spark, folder)
+    grants = load_table(spark, folder, "employee_grants").select(
+        fold_key("role_name").alias("role_name"), F.col("employee_key").alias("ancestor_key")
+    ).where("role_name is not null").distinct()
+    visible = closure(reached, "employee_key").join(grants, "ancestor_key").select("role_name", "employee_key").distinct()
+    level2 = reached.where("level >= 2").select("employee_key", F.get("path", F.lit(1)).alias("level2_key"))
+    return (
+        visible.join(level2, "employee_key").join(_reseller_by_employee(spark, folder), "employee_key", "left")
+        .groupBy("role_name", F.col("level2_key").alias("employee_key"))
+        .agg(F.count(F.lit(1)).alias("visible_employees"), *[F.sum(m).cast(t).alias(m) for m, t in ROLLUP_MEASURES])
+    )
+
+
 def level2_rollup_flattened(spark: SparkSession, folder: str) -> DataFrame:
     """The level-2 totals again, from the flattened ``level_02`` column."""
     flat = employee_levels_flat(spark, folder)

@@ -7,7 +7,7 @@ and, for builds these jobs run, a log they append to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeforge.functions.calendar import semester_of
@@ -15,6 +15,7 @@ from cubeforge.operators.clean import load_order_lines, read_clean_lines
 from cubeforge.operators.cube import INTERNET, MONEY_SUM, sales_cube_fact
 from cubeforge.operators.summaries import (
     BUILD_LOG_SCHEMA,
+    STORE_SCHEMA,
     audit_summaries,
     build_records,
     declared_designs,
@@ -61,6 +62,12 @@ def semester_slice_sales(spark: SparkSession, folder: str, year: int = SLICE_YEA
     )
 
 
+def partition_name() -> Column:
+    """Such as ``Reseller_Sales_2023``."""
+    group = F.regexp_replace("measure_group", " ", "_")
+    return F.concat(group, F.lit("_"), F.col("partition_year").cast("string"))
+
+
 def partition_statistics(lines: DataFrame, measure_group: str | None = None,
                          partition_year: int | None = None) -> DataFrame:
     """Row counts and load extent per fact partition, optionally restricted
@@ -76,9 +83,8 @@ def partition_statistics(lines: DataFrame, measure_group: str | None = None,
         F.max("order_date").alias("last_order_date"),
         F.max("load_ts").alias("last_load_ts"),
     )
-    name = F.concat(F.regexp_replace("measure_group", " ", "_"), F.lit("_"), F.col("partition_year").cast("string"))
     return stats.select(
-        "measure_group", "partition_year", name.alias("partition_name"), "line_count", "order_count",
+        "measure_group", "partition_year", partition_name().alias("partition_name"), "line_count", "order_count",
         "first_order_date", "last_order_date", "last_load_ts",
     )
 
@@ -194,6 +200,24 @@ def aggregation_reaggregate(spark: SparkSession, folder: str) -> DataFrame:
     return reaggregate(read_summary(spark, store, *SEMESTER_DESIGN), ["calendar_year", "category"])
 
 
+def aggregation_partition_stats(spark: SparkSession, folder: str, measure_group: str | None = None,
+                                partition_year: int | None = None) -> DataFrame:
+    """The size of every stored summary in every partition, beside the lines
+    and amounts it covers."""
+    stored = spark.read.schema(STORE_SCHEMA).parquet(_built_store(spark, folder)).where("line_count > 0")
+    if measure_group is not None:
+        stored = stored.where(F.col("measure_group") == measure_group)
+    if partition_year is not None:
+        stored = stored.where(F.col("order_year") == partition_year)
+    return stored.groupBy("measure_group", F.col("order_year").alias("partition_year"), "aggregation_name").agg(
+        F.count(F.lit(1)).alias("summary_rows"), F.sum("line_count").alias("line_count"),
+        F.sum("sales_amount").cast(MONEY_SUM).alias("sales_amount"),
+    ).select(
+        "measure_group", "partition_year", "aggregation_name", partition_name().alias("partition_name"),
+        "summary_rows", "line_count", "sales_amount",
+    )
+
+
 def unprocessed_aggregations(spark: SparkSession, folder: str) -> DataFrame:
     """Designs that are missing or stale for a fact partition, judged from
     the build log and the partition's latest load."""

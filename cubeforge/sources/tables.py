@@ -51,6 +51,7 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
         ("role_name", _STR), ("grant_kind", _STR), ("order_year", _INT),
         ("ship_year", _INT), ("granted_at", _TS),
     ],
+    "employee_grants": [("role_name", _STR), ("employee_key", _LONG), ("granted_at", _TS)],
     "agg_designs": [
         ("aggregation_name", _STR), ("measure_group", _STR),
         ("grain", T.ArrayType(_STR)), ("declared_at", _TS),
