@@ -6,9 +6,11 @@ import json
 import os
 from array import array
 from functools import lru_cache
+from itertools import islice
+from operator import itemgetter
 from unicodedata import is_normalized
 
-#: Words remembered per process; beyond that the memory starts anew.
+#: Words remembered per process; beyond that the later half, mostly rare ones, goes.
 _REMEMBERED = 1_000_000
 #: Marks that may end a word; < and > are left out, as they enclose special tokens.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
@@ -36,19 +38,26 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self._model = self.tokenizer.model
         parts = json.dumps(json.loads(definition)["pre_tokenizer"])
+        self._packed = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
         self._by_bytes = '"ByteLevel"' in parts and '"add_prefix_space": true' not in parts
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_MARKS)
-        if core and core != word and core.decode()[-1].lower()[-1].isalpha():
+        if core and core != word and (core.isalpha() or core.decode()[-1].lower()[-1].isalpha()):
             ids = self[core] + self[word[len(core):]]
         elif shown := self._by_bytes and _plain(word):
-            ids = array("I", [token.id for token in self._model.tokenize(shown)]).tobytes()
+            ids = b"".join([self._packed[token.id] for token in self._model.tokenize(shown)])
         else:
             ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Keep the half met first: what is frequent is met early."""
+        kept = dict(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(kept)
+
 
 def _plain(word: bytes) -> str | None:
     """A word of letters as normalising and splitting leave it; None for others."""
@@ -79,8 +88,11 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         if len(self._ids) > _REMEMBERED:
-            self._ids.clear()
-        return b"".join(map(self._ids.__getitem__, text.split()))
+            self._ids.forget()
+        words = text.split()
+        if len(words) < 2:
+            return b"".join(map(self._ids.__getitem__, words))
+        return b"".join(itemgetter(*words)(self._ids))
 
 
 @lru_cache(maxsize=1)
