@@ -2,9 +2,11 @@
 
 Each document is described by two histograms: its characters by class and its
 words by the common words of written languages.  The sums over all documents of
-a language are that language's reference.  The Jensen-Shannon distance to it is
-0 for an ordinary text and approaches 1 for symbol runs, word lists, tables and
-shouting.  Histograms of short texts are noise, so these are judged by their
+a language are that language's reference, from which symbol runs, word lists,
+tables and shouting have a large Jensen-Shannon distance.  Most words of any text
+are not common ones, so even a text without a single common word is not far from
+its language.  The limit for words is therefore a share of the distance that such
+a text has.  Histograms of short texts are noise, so these are judged by their
 repetition and length alone.
 
 Everything is a Spark expression on the document's own row; only the small
@@ -27,6 +29,8 @@ COMMON_WORDS = (
     "el", "los", "de", "y", "en", "un", "por", "con",
 )
 _WINDOW = 5
+# Fewer common words than this, expected from a text's length, tell nothing.
+_MIN_EXPECTED = 5
 
 
 def _words(text: Column) -> Column:
@@ -96,15 +100,18 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                   min_words: int = 10, max_repeat_percent: int = 20, min_words_compared: int = 50,
-                  max_class_distance: float = 0.35, max_word_distance: float = 0.5) -> DataFrame:
+                  max_class_distance: float = 0.35, max_word_share: float = 0.85) -> DataFrame:
     """Counts and verdict for each row of ``docs``: ``doc_id, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, class_distance, word_distance,
     base_failed, kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` % of them in windows of five that the text repeats.
-    Texts of at least ``min_words_compared`` words are also rejected if one of
-    their distances to their language exceeds its limit.  Documents without a
+    Texts of at least ``min_words_compared`` words are also rejected if their
+    ``class_distance`` exceeds ``max_class_distance``, or their ``word_distance``
+    exceeds ``max_word_share`` of the distance between their language and a text
+    without common words.  The latter needs a language that uses the common words
+    often enough to expect some in a text of that length.  Documents without a
     language are compared with each other.  Null and empty texts have no words
     and fail; their distances are null.
     """
@@ -122,6 +129,8 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     references = measured.groupBy("_lang").agg(
         shares("_classes", n_classes).alias("_lang_classes"), shares("_common", n_common).alias("_lang_common")
     )
+    no_common = F.array(*[F.lit(0.0)] * (n_common - 1), F.lit(1.0))
+    references = references.withColumn("_word_limit", max_word_share * jensen_shannon(no_common, F.col("_lang_common")))
     judged = measured.join(references, "_lang")
 
     def distance(column: str) -> Column:
@@ -130,8 +139,10 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     judged = judged.withColumn("class_distance", distance("_classes")).withColumn("word_distance", distance("_common"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    expected = F.col("n_words") * (1 - F.element_at("_lang_common", -1))
     strange = (F.col("n_words") >= min_words_compared) & (
-        (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance)
+        (F.col("class_distance") > max_class_distance)
+        | ((expected >= _MIN_EXPECTED) & (F.col("word_distance") > F.col("_word_limit")))
     )
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance",

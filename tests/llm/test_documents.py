@@ -200,6 +200,61 @@ def test_quality_counts_equal_plain_python(docs, rows):
         assert not (r.kept and r.base_failed)
 
 
+# Ordinary prose and lists of words, written for the test.
+PROSE = {
+    "en": (
+        "The old mill stands at the end of the village, where the river turns to the south. In winter the water is "
+        "high and the wheel is still, but in spring the miller opens the gate and begins to grind the corn that the "
+        "farmers bring for their bread. Children sit on the wall and watch, and nobody is in a hurry to go home.",
+        "A good map is a promise that somebody has walked the road before you. It tells of hills and of bridges, and it "
+        "leaves out most of what is there. That is the art of it: to choose the few things for which a traveller will "
+        "look, and to draw them in the right place. The rest of the land is left to the eye and to the weather.",
+    ),
+    "de": (
+        "Die alte Mühle steht am Ende des Dorfes, wo der Fluss nach Süden biegt. Im Winter ist das Wasser hoch und das Rad "
+        "steht still, aber im Frühling öffnet der Müller das Tor und beginnt, den Weizen zu mahlen, den die Bauern von den "
+        "Feldern bringen. Kinder sitzen auf der Mauer und schauen zu, und niemand hat es eilig, nach Hause zu gehen.",
+        "Eine gute Karte ist das Versprechen, dass jemand den Weg schon gegangen ist. Sie erzählt von Hügeln und von "
+        "Brücken, und das meiste lässt sie weg. Das ist die Kunst: die wenigen Dinge zu wählen, nach denen der Wanderer "
+        "sucht, und sie an der richtigen Stelle zu zeichnen. Der Rest bleibt dem Auge und dem Wetter überlassen.",
+    ),
+    "fr": (
+        "Le vieux moulin est au bout du village, où la rivière tourne vers le sud. En hiver les eaux sont hautes et la roue "
+        "ne bouge pas, mais au printemps le meunier ouvre la porte et commence à moudre le blé que les paysans apportent "
+        "des champs. Les enfants regardent depuis une pierre et personne ne pense que la journée est trop longue.",
+        "Une bonne carte est la promesse que quelqu'un a déjà suivi le chemin. Elle parle des collines et des ponts, et "
+        "elle oublie presque tout le reste. Tel est son art: choisir les choses que le voyageur cherche et les placer au "
+        "bon endroit. Le reste du pays est laissé à la vue et aux nuages, et une simple pluie change la couleur des bois.",
+    ),
+    "es": (
+        "El viejo molino está al final de la aldea, donde el río gira hacia el sur. En invierno el agua sube y la rueda no "
+        "se mueve, pero en primavera un molinero abre la puerta y empieza a moler el trigo que los campesinos traen de los "
+        "campos. Unos niños miran por encima de la pared y nadie piensa en volver a casa con prisa.",
+        "Un buen mapa es la promesa de que alguien ha seguido antes el camino. Habla de colinas y de puentes, y calla casi "
+        "todo lo que hay por el resto del país. En eso está el arte: elegir los pocos detalles que busca un viajero y "
+        "ponerlos en el lugar correcto. Lo que falta queda para los ojos y para el tiempo, con sol o con lluvia.",
+    ),
+}
+WORD_LISTS = {
+    "en": "apple river stone window garden bottle candle ladder mirror pocket",
+    "de": "Apfel Fluss Stein Fenster Garten Flasche Kerze Leiter Spiegel Tasche",
+    "fr": "pomme fleuve pierre fenêtre jardin bouteille bougie échelle miroir poche",
+    "es": "manzana río piedra ventana jardín botella vela escalera espejo bolsillo",
+}
+
+
+def test_word_lists_are_rejected_and_prose_is_kept(spark):
+    random_ = random.Random(3)
+    rows = [(lang, text) for lang, texts in PROSE.items() for text in texts * 5]
+    rows += [(lang, ", ".join(w for _ in range(8) for w in random_.sample(words.split(), 10))) for lang, words in WORD_LISTS.items()]
+    # a language that hardly uses any of the common words
+    rows += [("fi", " ".join(random_.choices([f"sana{i}" for i in range(300)], k=60)) + " en" * (i == 0)) for i in range(20)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
+    assert all(r.n_words >= 50 and not r.base_failed and r.class_distance < 0.35 for r in judged.values())
+    assert [judged[i].kept for i in range(len(rows))] == [True] * 40 + [False] * 4 + [True] * 20
+
+
 def test_empty_tables(none, tmp_path, spark):
     assert ngram_join.near_duplicate_components(none).count() == 0
     assert substrings.remove_repeated_spans(none).count() == 0
