@@ -5,9 +5,11 @@ line hash gets a HyperLogLog sketch of its sites; sketches merge map-side, so a
 line on a third of all pages is one small row per task.  Sketches decide where
 the estimate is clear.  Lines near the threshold are counted exactly.
 
-A document that consists mostly of widespread lines is a copy as a whole.  That
-is a matter for near-duplicate removal, which keeps one of them, so its lines
-stay.
+A text that many sites have copied as a whole has widespread lines too.  That is
+a matter for near-duplicate removal, which keeps one of the copies, so the lines
+stay in documents without any other line and in near duplicates that consist
+mostly of such lines.  A short page loses its menu and footer even if they outweigh
+its own text.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubeforge.llm.ngram_join import near_duplicate_components
 from cubeforge.llm.words import SPACE_CHARS
 from cubeforge.session import cut_lineage
 
@@ -50,11 +53,12 @@ def remove_widespread_lines(docs: DataFrame, id_column: str = "doc_id", text_col
     """``docs`` with widespread lines taken out of ``text_column``, and the
     columns ``n_lines`` and ``n_removed_lines`` (lines with a word).
 
-    A line is widespread if at least ``min_sites`` distinct sites have it.  Lines
-    stay in a document if they make up more than ``max_share`` of its lines'
-    characters.  Documents without a site count for none, but lose such lines
-    too.  Null and empty texts stay as they are, and so do rows without an id.
-    Rows that repeat an id are treated by the lines of all of them.
+    A line is widespread if at least ``min_sites`` distinct sites have it.  Such
+    lines stay in a document that has no others.  They also stay if they make up more
+    than ``max_share`` of its lines' characters and the document is a near duplicate
+    of another one of that kind.  Documents without a site count for none, but lose
+    such lines too.  Null and empty texts stay as they are, and so do rows without an
+    id.  Rows that repeat an id are treated by the lines of all of them.
     """
     split = F.split(F.col(text_column), "\n", -1)
     lines = cut_lineage(
@@ -63,14 +67,16 @@ def remove_widespread_lines(docs: DataFrame, id_column: str = "doc_id", text_col
         .select("id", "site", _line_key(F.col("line")).alias("key")).filter("key is not null").distinct()
     )
     found = widespread_lines(lines.select("key", "site"), min_sites)
-    of_document = (
+    of_document = cut_lineage(
         lines.join(found, "key").groupBy("id").agg(F.collect_set("key").alias("_keys"))
         .withColumnRenamed("id", "_id")
     )
-    joined = docs.join(of_document, F.col(id_column).cast("long") == F.col("_id"), "left")
-    marked = joined.withColumn("_lines", F.transform(split, lambda line: F.struct(line.alias("line"), _line_key(line).alias("key"))))
-    kept = F.filter("_lines", lambda line: line.key.isNull() | ~F.array_contains("_keys", line.key))
-    marked = marked.withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept))
+
+    def marked(by_document: DataFrame) -> DataFrame:
+        joined = docs.join(by_document, F.col(id_column).cast("long") == F.col("_id"), "left")
+        keyed = joined.withColumn("_lines", F.transform(split, lambda line: F.struct(line.alias("line"), _line_key(line).alias("key"))))
+        kept = F.filter("_lines", lambda line: line.key.isNull() | ~F.array_contains("_keys", line.key))
+        return keyed.withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept))
 
     def characters(column: str) -> Column:
         return F.length(F.array_join(F.col(f"{column}.line"), ""))
@@ -78,9 +84,14 @@ def remove_widespread_lines(docs: DataFrame, id_column: str = "doc_id", text_col
     def with_words(column: str) -> Column:
         return F.size(F.array_compact(F.col(f"{column}.key")))
 
-    cut = F.coalesce(characters("_kept") >= (1 - max_share) * characters("_lines"), F.lit(False))
+    mostly = marked(of_document).filter(
+        F.col("_keys").isNotNull() & (characters("_kept") < (1 - max_share) * characters("_lines"))
+    )
+    alike = near_duplicate_components(mostly, "_id", text_column).filter("component_id <> doc_id")
+    copies = alike.select(F.explode(F.array("doc_id", "component_id")).alias("_id")).distinct().withColumn("_copy", F.lit(True))
+    cut = F.col("_keys").isNotNull() & F.col("_copy").isNull() & (with_words("_kept") > 0)
     return (
-        marked.withColumn("_cut", cut)
+        marked(of_document.join(copies, "_id", "left")).withColumn("_cut", cut)
         .withColumn("n_lines", F.coalesce(F.when(F.col("_lines").isNotNull(), with_words("_lines")), F.lit(0)))
         .withColumn("n_removed_lines", F.when(F.col("_cut"), F.col("n_lines") - with_words("_kept")).otherwise(0))
         .withColumn(text_column, F.when(F.col("_cut"), F.array_join(F.col("_kept.line"), "\n")).otherwise(F.col(text_column)))

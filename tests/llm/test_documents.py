@@ -177,6 +177,21 @@ def test_widespread_lines_leave_but_copies_stay(spark):
     assert all(cleaned[row[0]].text == row[1] for row in rows[12:])
 
 
+def test_short_pages_lose_a_menu_that_outweighs_them(spark):
+    menu = "home news sport weather shop contact about us", "we use cookies to make this site better for you"
+    pages = [(i, f"{menu[0]}\nvisit number {i} was nice\n{menu[1]}", f"site{i}") for i in range(12)]
+    article = [" ".join(f"word{k}" for k in range(start, start + 30)) for start in range(0, 240, 30)]
+    copies = [(100 + i, "\n".join(article), f"site{i}") for i in range(12)]
+    # copies of the article in each of which one line was edited
+    for i in range(3):
+        edited = [line.replace("5 ", f"5 edit{i} ", 1) if k == i else line for k, line in enumerate(article)]
+        copies.append((200 + i, "\n".join(edited), "site1"))
+    docs = spark.createDataFrame(pages + copies, "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r for r in lines.remove_widespread_lines(docs).collect()}
+    assert all((cleaned[i].text, cleaned[i].n_removed_lines) == (f"visit number {i} was nice", 2) for i in range(12))
+    assert all((cleaned[i].text, cleaned[i].n_removed_lines) == (text, 0) for i, text, _ in copies)
+
+
 def test_licences_are_found_whatever_their_typography(spark):
     from cubeforge.llm.licence_texts import LICENCES
 
