@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeforge.llm.licence_texts import LICENCES, NOTICES
+from cubeforge.llm.licence_texts import full_texts, notices
 from cubeforge.llm.words import in_slices, utf8_texts
 from cubeforge.session import cut_lineage
 
@@ -25,6 +25,8 @@ from cubeforge.session import cut_lineage
 SPELLINGS = (
     (b"licence", b"license"), (b"sub license", b"sublicense"), (b"non infringement", b"noninfringement"),
     (b"copyright owner", b"copyright holder"), (b"organisation", b"organization"),
+    (b"https ", b"http "),
+    (b"59 temple place suite 330 boston ma 02111 1307 usa", b"51 franklin street fifth floor boston ma 02110 1301 usa"),
 )
 # Typographic quotes, dashes and the no-break space.
 _MARKS = [mark.encode() for mark in "‘’“”«»–—… "]
@@ -65,10 +67,9 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, licence_text)`` of the built-in catalogue.  A licence is known
-    with and without its title line."""
-    rows = [*LICENCES.items(), *((name, text.split("\n", 1)[1]) for name, text in LICENCES.items()), *NOTICES.items()]
-    return spark.createDataFrame(rows, "licence string, licence_text string")
+    """``(licence, licence_text)`` of the built-in catalogue: full texts and the
+    one-line notices that name a licence."""
+    return spark.createDataFrame([*full_texts(), *notices()], "licence string, licence_text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -202,6 +203,22 @@ def test_licences_are_found_whatever_their_typography(spark):
     assert found == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False), 5: ([], False)}
 
 
+def test_common_licences_are_known_by_text_and_notice(spark):
+    from cubeforge.llm import licence_texts
+
+    files = sorted(Path(licence_texts.__file__).parent.glob("licence_files/*.txt"))
+    notices = {
+        "This project is licensed under the Apache License 2.0.": "Apache-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "Distributed under the terms of the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    texts = [(path.read_text(), path.stem, True) for path in files] + [(f"Title\n{text}", name, False) for text, name in notices.items()]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.licences, r.whole_text) for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} < {path.stem for path in files}
+    assert found == {i: ([name], whole) for i, (_, name, whole) in enumerate(texts)}
+
+
 def test_quality_counts_equal_plain_python(docs, rows):
     for r in quality_rules.judge_quality(docs).collect():
         text = rows[r.doc_id // 3][1] or ""
