@@ -1,7 +1,7 @@
 """Finding licences by the digest of their canonical text.
 
 Two copies of a licence differ in case, punctuation, line breaks, the copyright
-line and a few spellings.  With these taken out, equal licences have equal
+statement and a few spellings.  With these taken out, equal licences have equal
 digests, and finding them is one hash join with the digests of the known texts.
 Whole documents are looked up as well as their single lines, since most documents
 state a licence in a line.
@@ -33,14 +33,35 @@ _MARKS = [mark.encode() for mark in "‘’“”«»–—… "]
 _PLAIN = bytes(
     byte if byte >= 128 or byte == 10 or chr(byte).isalnum() else 32 for byte in bytes(range(256)).lower()
 )
-_COPYRIGHT = re.compile(rb"\W*(copyright|\(c\)|\xc2\xa9)[^\n]*\d{4}", re.IGNORECASE)
+# Without a year or a mark, only a capitalised name tells a statement from wrapped prose.
+_COPYRIGHT = re.compile(
+    rb"\W*(?:(?i:copyright|\(c\)|\xc2\xa9)[^\n]{0,80}?\b\d{4}\b|(?i:copyright)\s*(?:\([cC]\)|\xc2\xa9)|\xc2\xa9"
+    rb"|Copyright\s+(?:by\s+)?(?!Notice|Holder|Owner|Licen|Law|Act\b)[A-Z])"
+)
+# What may follow a copyright statement on its line.
+_NEXT = re.compile(
+    rb"\b(?:all\s+rights\s+reserved|(?:licen[sc]ed|released|distributed|published|available)\s+under|th(?:is|e)\s+\w+\s+is\s"
+    rb"|permission\s+(?:is|to)\s|redistribution\s+and\s|spdx-|licen[sc]e:|(?:mit|isc|bsd|apache)\s[^\n.]*licen[sc]e)|$", re.IGNORECASE
+)
+_RESERVED = re.compile(rb"\W*all\s+rights\s+reserved\s*(?:[^\w\s]+|$)", re.IGNORECASE)
+RESERVED = "All-Rights-Reserved"
+_RESERVED_LINE = b"all rights reserved"
+
+
+def _without_copyright(line: bytes) -> bytes:
+    """The line after its copyright statement; reserved rights get a line of their own."""
+    if statement := _COPYRIGHT.match(line):
+        line = line[_NEXT.search(line, statement.end()).start():]
+    if reserved := _RESERVED.match(line):
+        return _RESERVED_LINE + b"\n" + line[reserved.end():]
+    return line
 
 
 def canonical_lines(text: bytes) -> list[bytes]:
     """The lines of a UTF-8 text in lower case, without punctuation and copyright
-    lines, words one space apart and known variants spelled alike."""
-    if b"opyright" in text or b"OPYRIGHT" in text or b"\xc2\xa9" in text or b"(c)" in text or b"(C)" in text:
-        text = b"\n".join(line for line in text.split(b"\n") if not _COPYRIGHT.match(line))
+    statements, words one space apart and known variants spelled alike."""
+    if any(sign in text for sign in (b"opyright", b"OPYRIGHT", b"\xc2\xa9", b"(c)", b"(C)", b"eserved", b"ESERVED")):
+        text = b"\n".join(map(_without_copyright, text.split(b"\n")))
     for mark in _MARKS:
         if mark in text:
             text = text.replace(mark, b" ")
@@ -54,12 +75,15 @@ def text_digest(canonical: bytes) -> int:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``whole``: the digest of each text, ``lines``: those of its distinct lines."""
+    """``whole``: the digest of each text, ``lines``: those of its distinct lines.
+    Reserved rights belong to the copyright statement and not to the whole text,
+    unless there is nothing else."""
     for batch in in_slices(batches):
         whole, lines = [], []
         for text in utf8_texts(batch.column(1)):
             found = [line for line in canonical_lines(text) if line]
-            whole.append(text_digest(b" ".join(found)) if found else None)
+            terms = [line for line in found if line != _RESERVED_LINE] or found[:1]
+            whole.append(text_digest(b" ".join(terms)) if terms else None)
             lines.append([text_digest(line) for line in dict.fromkeys(found)])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(whole, pa.int64()), pa.array(lines, pa.list_(pa.int64()))], ["id", "whole", "lines"]
@@ -68,13 +92,14 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, licence_text)`` of the built-in catalogue: full texts and the
-    one-line notices that name a licence."""
-    return spark.createDataFrame([*full_texts(), *notices()], "licence string, licence_text string")
+    one-line notices that name a licence or reserve all rights."""
+    return spark.createDataFrame([*full_texts(), *notices(), (RESERVED, "All rights reserved.")], "licence string, licence_text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, licences, whole_text)`` for every row of ``docs``: the sorted
     names of the licences that it states, and whether the text is nothing but one.
+    Reserved rights are named only where no licence is.
 
     ``licences(licence, licence_text)`` may hold several texts of a licence.  Null
     and empty texts state none.  Rows that repeat an id are looked up each on its
@@ -92,6 +117,7 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id
     found = parts.join(known, "digest").groupBy("row").agg(
         F.sort_array(F.collect_set("licence")).alias("found"), F.max(F.col("digest") == F.col("whole")).alias("all")
     )
+    found = found.withColumn("found", F.when(F.size("found") > 1, F.array_remove("found", RESERVED)).otherwise(F.col("found")))
     return rows.join(found, "row", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("found", F.array().cast("array<string>")).alias("licences"),
         F.coalesce("all", F.lit(False)).alias("whole_text"),

@@ -219,6 +219,27 @@ def test_common_licences_are_known_by_text_and_notice(spark):
     assert found == {i: ([name], whole) for i, (_, name, whole) in enumerate(texts)}
 
 
+def test_only_the_copyright_statement_is_left_out(spark):
+    from cubeforge.llm.licence_texts import LICENCES
+
+    bsd, mit = LICENCES["BSD-3-Clause"], LICENCES["MIT"].split("\n", 1)[1]
+    # holders are made up for the test
+    expected = {
+        "Prose.\nCopyright 2024 Acme. Released under the MIT License.": (["MIT"], False),
+        "Prose.\n(c) 2024 Acme Inc. All rights reserved. Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], False),
+        f"Copyright (c) 1998, Some Body\nAll rights reserved.\n\n{bsd}": (["BSD-3-Clause"], True),
+        f"Copyright The Acme Authors. All rights reserved.\n{bsd}": (["BSD-3-Clause"], True),
+        f"Copyright (c) Acme\n{mit}": (["MIT"], True),
+        "Copyright 2019 Dr. Jane Doe " + mit.replace("\n", " "): (["MIT"], True),
+        mit.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "THE AUTHORS OR COPYRIGHT\nHOLDERS"): (["MIT"], True),
+        "Prose.\nAll rights reserved.": (["All-Rights-Reserved"], False),
+        "Copyright 2024 Acme": ([], False),
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: (r.licences, r.whole_text) for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_quality_counts_equal_plain_python(docs, rows):
     for r in quality_rules.judge_quality(docs).collect():
         text = rows[r.doc_id // 3][1] or ""
