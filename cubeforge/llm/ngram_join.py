@@ -1,8 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-The overlaps of all documents are the product of the sparse document by n-gram
-matrix with its transpose.  Only few of its cells can reach the threshold ``t``,
-and sizes tell which:
+The overlaps of all documents would be the product of the sparse document by
+n-gram matrix with its transpose.  That product is not computed, since a frequent
+n-gram adds to the cells of all pairs of its documents.  Only few cells can reach
+the threshold ``t``; sizes tell which, and only these pairs are compared:
 
 1. Documents with equal n-grams are one row of the matrix.
 2. The matrix is dealt out in blocks of n-grams.  Each block finds its columns
@@ -18,8 +19,7 @@ and sizes tell which:
    only pairs of documents that are still in different components are compared,
    if their sizes and places in the column allow the threshold at all.
 
-Each comparison accumulates the exact overlap count, so the components are
-exact.
+Each comparison intersects the two sets of n-grams, so the components are exact.
 """
 
 from __future__ import annotations
