@@ -1,16 +1,16 @@
-"""Removing passages that repeat an earlier text, by Lempel-Ziv factors
-relative to everything that comes before.
+"""Removing passages that repeat an earlier text.
 
-A document is parsed against the reference blocks: its factors are the longest
-runs of words that also start earlier, in a document of smaller id or further up
-in the same one.  A factor of at least ``length`` words is a duplicate span.
+A passage is a duplicate if each of its words lies in a window of ``length`` words
+that also starts earlier, in a document of smaller id or further up in the same
+one.
 
-The reference is indexed by phrases of ``length`` words and dealt into blocks by
-the phrase's hash, so every document is held against every block that can match
+The reference is indexed by windows of ``length`` words and dealt into blocks by
+the window's hash, so every document is held against every block that can match
 it, in one shuffle and without pairs of documents.  A block answers for each
-phrase whether it starts earlier.  Consecutive hits are one factor; since each
-position is asked on its own, a phrase that lies across the boundary of two
-factors is found too.
+window whether it starts earlier.  This takes the place of a greedy Lempel-Ziv
+parse: a run of hits may come from different earlier texts and need not be a
+longest match, but which words are repeated does not depend on that, and windows
+can be looked up independently of each other.
 """
 
 from __future__ import annotations
