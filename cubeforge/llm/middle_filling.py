@@ -102,10 +102,14 @@ def fill_in_middle(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def original_text(output: Column, form: Column) -> Column:
     """The text that :func:`fill_in_middle` made ``output`` from."""
-    pieces = F.split(output, "|".join([PREFIX, SUFFIX, MIDDLE]), -1)
-    prefix = F.when(form == "psm", F.get(pieces, F.lit(1))).otherwise(F.get(pieces, F.lit(2)))
-    suffix = F.when(form == "psm", F.get(pieces, F.lit(2))).otherwise(F.get(pieces, F.lit(1)))
-    return F.when(form == "plain", output).otherwise(F.concat(prefix, F.get(pieces, F.lit(3)), suffix))
+    moved, middle = F.substring_index(output, MIDDLE, 1), F.substring_index(output, MIDDLE, -1)
+
+    def first(mark: str) -> Column:  # up to the mark, without the mark it begins with
+        return F.substring_index(moved, mark, 1).substr(F.lit(len(mark) + 1), F.length(output))
+
+    psm = F.concat(first(SUFFIX), middle, F.substring_index(moved, SUFFIX, -1))
+    spm = F.concat(F.substring_index(moved, PREFIX, -1), middle, first(PREFIX))
+    return F.when(form == "plain", output).when(form == "psm", psm).otherwise(spm)
 
 
 def document_middles(spark: SparkSession, folder: str) -> DataFrame:
