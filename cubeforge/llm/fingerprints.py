@@ -123,10 +123,11 @@ _TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.floa
 _NAMES = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
 
-def _compared(ids: list, texts: list[str], after: list[str]) -> list:
-    """The columns of :data:`_RESULT` for texts and those that follow them."""
+def _compared(ids: list, texts: list[str], after: list[str], own: np.ndarray, others: np.ndarray) -> list:
+    """The columns of :data:`_RESULT` for texts and those that follow them, with the
+    sketches of both."""
     edited = [text[:len(text) - len(text) // 2] + other[:len(text) // 2] for text, other in zip(texts, after)]
-    own, changed, others = sketch_texts(texts), sketch_texts(edited), sketch_texts(after)
+    changed = sketch_texts(edited)
     return [
         ids, list(map(len, texts)), [hashlib.sha256(text.encode()).hexdigest() for text in edited],
         _fingerprints(own), _fingerprints(changed), likeness(own, changed), likeness(own, others),
@@ -143,7 +144,8 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = texts[-1:] + [text or "" for text in batch.column(1).to_pylist()]
         if first is None:
             first, part = texts[0], batch.column(2)[0].as_py()
-        columns = _compared(ids[:-1], texts[:-1], texts[1:]) + [[None] * (len(ids) - 1)] * 3
+        sketches = sketch_texts(texts)
+        columns = _compared(ids[:-1], texts[:-1], texts[1:], sketches[:-1], sketches[1:]) + [[None] * (len(ids) - 1)] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
     if ids:
         columns = [ids[-1:]] + [[None]] * 6 + [[part], texts[-1:], [first]]
@@ -152,7 +154,8 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _SLICE):
-        columns = _compared(*(batch.column(at).to_pylist() for at in range(3)))
+        ids, texts, after = (batch.column(at).to_pylist() for at in range(3))
+        columns = _compared(ids, texts, after, sketch_texts(texts), sketch_texts(after))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
 
 
