@@ -122,16 +122,17 @@ def held_out(id_column: Column) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         label_column: str = "quality", max_examples: int = 4000) -> Model:
     """Fit on at most ``max_examples`` labelled documents that are not held out,
-    chosen by a hash of their id.  Null labels and documents without text row are
-    passed over."""
+    chosen by a hash of their id.  Null labels, ids with both labels and ids without a
+    document are passed over; a null text is an empty example."""
     chosen = (
         labels.select(F.col(id_column).cast("long").alias("_id"), F.col(label_column).cast("int").alias("label"))
-        .filter(F.col("label").isin(0, 1) & ~held_out(F.col("_id"))).dropDuplicates(["_id"])
+        .filter(F.col("label").isin(0, 1) & ~held_out(F.col("_id")))
+        .groupBy("_id").agg(F.min("label").alias("label"), F.max("label").alias("other")).filter("label = other").drop("other")
         .orderBy(F.xxhash64("_id"), "_id").limit(max_examples)
     )
-    labelled = docs.join(F.broadcast(chosen), F.col(id_column).cast("long") == F.col("_id"))
+    texts = docs.select(F.col(id_column).cast("long").alias("_id"), F.col(text_column).alias("text"))
     rows = (
-        labelled.select("label", F.col(text_column).alias("text"), "_id")
+        texts.join(F.broadcast(chosen), "_id").select("label", "text", "_id")
         .mapInArrow(_features, "label int, buckets array<int>, shares array<float>").toArrow()
     )
     examples = [
@@ -157,13 +158,14 @@ def score_quality(docs: DataFrame, model: Model, id_column: str = "doc_id", text
 
 
 def keep_good_documents(docs: DataFrame, model: Model, text_column: str = "text", least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose score is at least ``least``."""
-
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(model.score([(text or "").encode() for text in texts]))
+    """The rows of ``docs`` whose score is at least ``least``; a null or empty text
+    has the model's constant as its score."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], ["id", "text"])
+        scores = [model.score(utf8_texts(part.column(1))) for part in in_slices(iter([batch]))]
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return docs.filter(score(F.col(text_column)) >= least)
 

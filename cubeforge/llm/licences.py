@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubeforge.llm.joins import broadcast_few
 from cubeforge.llm.licence_texts import full_texts, notices
 from cubeforge.llm.words import in_slices, utf8_texts
 from cubeforge.session import cut_lineage
@@ -108,7 +109,7 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id
     def digested(rows: DataFrame, name: str, text: str, kind: str) -> DataFrame:
         return rows.select(F.col(name).cast(kind), text).mapInArrow(_digests, f"id {kind}, whole long, lines array<long>")
 
-    known = (
+    known = broadcast_few(
         digested(licences, "licence", "licence_text", "string").filter("whole is not null")
         .groupBy(F.col("whole").alias("digest")).agg(F.min("id").alias("licence"))
     )

@@ -34,16 +34,16 @@ from pyspark.sql import functions as F
 
 from cubeforge.llm import blocks
 from cubeforge.llm.components import connected_components
+from cubeforge.llm.joins import broadcast_few
 from cubeforge.llm.words import in_slices, mix, utf8_texts, window_hashes, word_hashes
 from cubeforge.session import cut_lineage
 
 _WIDTH = 5  # bytes of a hash within its block
 _NO_DIGEST = np.iinfo(np.int64).min
-_BROADCAST = 200_000  # ids that may go to every task
 _COUNTERS = 1 << 18  # for how often n-grams occur; they only set the order
 
 
-def _ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
+def ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     """``(owner, hash)`` of the distinct n-grams of each text, by hash."""
     words, bounds = word_hashes(texts)
     lengths = np.diff(bounds)
@@ -105,7 +105,7 @@ def _send_ngrams(n: int, parts: int):
             docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             order = np.argsort(docs, kind="stable")
             texts = utf8_texts(batch.column(1))
-            owner, hashes = _ngram_sets([texts[i].lower() for i in order], n)
+            owner, hashes = ngram_sets([texts[i].lower() for i in order], n)
             grouped = blocks.by_owner(owner)
             sizes = np.bincount(owner, minlength=len(docs))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(~hashes[grouped]), dtype=np.uint64)])
@@ -193,9 +193,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the threshold, by exact overlap."""
     pairs = cut_lineage(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    if wanted.count() <= _BROADCAST:  # then the other sets need not move
-        wanted = F.broadcast(wanted)
-    sets = sets.join(wanted, "doc", "left_semi")
+    sets = sets.join(broadcast_few(wanted), "doc", "left_semi")  # if few, the other sets need not move
     left = sets.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -230,7 +228,10 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
 
 
 def _components(sized: DataFrame, percent: int) -> DataFrame:
-    firsts = sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    firsts = broadcast_few(
+        sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .filter("copies > 1").drop("copies")
+    )
     classes = cut_lineage(
         sized.filter("n_shingles > 0").select("doc_id", "digest").join(firsts, "digest")
         .filter("doc_id <> first_id").select(F.col("doc_id").alias("copy_id"), "first_id")

@@ -8,10 +8,11 @@ from array import array
 from functools import lru_cache
 from itertools import islice
 from operator import itemgetter
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
-#: Words remembered per process; beyond that the later half, mostly rare ones, goes.
-_REMEMBERED = 1_000_000
+#: Bytes of words remembered per process; beyond that the later half, mostly rare ones, goes.
+_REMEMBERED = 96 << 20
+_ENTRY = 180  # bytes that a remembered word takes besides its own and its ids'
 #: Marks that may end a word; < and > are left out, as they enclose special tokens.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 # Byte-level vocabularies write bytes without a printable sign as 256, 257, ...
@@ -35,6 +36,7 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.held = 0
         self.tokenizer = Tokenizer.from_str(definition)
         self._model = self.tokenizer.model
         parts = json.dumps(json.loads(definition)["pre_tokenizer"])
@@ -43,13 +45,14 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_MARKS)
-        if core and core != word and (core.isalpha() or core.decode()[-1].lower()[-1].isalpha()):
+        if core and core != word and (core.isalpha() or _ends_in_letter(core.decode())):
             ids = self[core] + self[word[len(core):]]
         elif shown := self._by_bytes and _plain(word):
             ids = b"".join([self._packed[token.id] for token in self._model.tokenize(shown)])
         else:
             ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         self[word] = ids
+        self.held += len(word) + len(ids) + _ENTRY
         return ids
 
     def forget(self) -> None:
@@ -57,6 +60,13 @@ class _WordIds(dict):
         kept = dict(islice(self.items(), len(self) // 2))
         self.clear()
         self.update(kept)
+        self.held = sum(len(word) + len(ids) + _ENTRY for word, ids in kept.items())
+
+
+def _ends_in_letter(text: str) -> bool:
+    """Whether the last character is a letter as the tokenizer sees it: it composes
+    and lowers first, which turns some letters into a letter and a sign."""
+    return normalize("NFC", text[-1]).lower()[-1].isalpha()
 
 
 def _plain(word: bytes) -> str | None:
@@ -87,7 +97,7 @@ class WordEncoder:
         return self._ids.tokenizer.get_vocab_size(with_added_tokens=True)
 
     def encode(self, text: bytes) -> bytes:
-        if len(self._ids) > _REMEMBERED:
+        if self._ids.held > _REMEMBERED:
             self._ids.forget()
         words = text.split()
         if len(words) < 2:

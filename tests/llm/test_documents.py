@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -120,10 +121,36 @@ def test_token_table_round_trip(spark, docs, rows, tmp_path):
     assert {r.doc_id: (r.start, r.ids) for r in read} == expected
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    definition = tokenizer_json()
+    library, own = Tokenizer.from_str(definition), encoder(definition)
+    known = [chr(c) for c in range(1, 0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    for before, after in (("", ""), ("a", "!"), ("!", ""), ("", ".")):
+        words = [before + character + after for character in known]
+        expected = library.encode_batch(words, add_special_tokens=False)
+        wrong = [w for w, e in zip(words, expected) if own.encode(w.encode()) != np.array(e.ids, "<u4").tobytes()]
+        assert not wrong
+
+
+def test_token_digests_equal_the_library(spark, docs, rows, tmp_path):
+    library = Tokenizer.from_str(tokenizer_json())
+    marks = [(5000, "क़! ड़. (ਲ਼) 漢字, Élan?", None, None, 1, 2, "x")]
+    token_files.write_tokens(docs.unionByName(spark.createDataFrame(marks, SCHEMA)), str(tmp_path / "digests"))
+    start, expected = 0, {}
+    for doc, text, *_ in sorted(rows + marks):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected[doc] = (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    found = token_files.token_digests(spark, str(tmp_path / "digests")).collect()
+    assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in found} == expected
+
+
 def test_packing_fills_sequences_without_gaps(docs, rows):
     packed = packing.pack_documents(docs, capacity=256).collect()
-    encode = encoder(tokenizer_json())
-    ids = {doc: encode.encode((text or "").encode()) + b"\1\0\0\0" for doc, text, *_ in rows}
+    library = Tokenizer.from_str(tokenizer_json())
+    ids = {
+        doc: np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for doc, text, *_ in rows
+    }
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in packed:
         assert zlib.crc32(ids[r.doc_id][4 * r.start:4 * (r.start + r.length)]) == r.ids_crc32
@@ -169,6 +196,28 @@ def test_mix_hits_clamped_targets(spark):
     assert taken[100] == 200 and taken[40] == 80 and abs(taken[400] - 530) <= 2
 
 
+def test_no_row_is_taken_too_often_and_any_column_survives(spark):
+    schema = "doc_id long, text string, source string, copies int, _taken int, _copy int, row int, size int"
+    rows = [(None, f"w{i} " * 10, "a", i, 1, 2, 3, 4) for i in range(200)]  # no ids
+    rows += [(None, "same text " * 5, "a", i, 1, 2, 3, 4) for i in range(100)]  # nor different texts
+    rows += [(i, "v " * 10, "b", i, 1, 2, 3, 4) for i in range(100)] + [(500 + i, "", "b", i, 1, 2, 3, 4) for i in range(5)]
+    rows += [(600, None, "empty", 0, 1, 2, 3, 4)] * 3
+    docs = spark.createDataFrame(rows, schema).repartition(3)
+    mixed = mixing.mix_documents(docs, share=1.3)
+    assert mixed.schema == docs.schema
+    found = Counter(map(tuple, mixed.collect()))
+    assert set(found) <= set(rows) and max(n for row, n in found.items() if row[0] != 600) <= 2
+    words = Counter()
+    for row, n in found.items():
+        words[row[2]] += n * len((row[1] or "").split())
+    # 5200 words for weights 5, 2, 1 (the last for a source without words): a stops at none of its limits
+    assert abs(words["a"] - 5200 * 5 / 7) <= 10 and abs(words["b"] - 5200 * 2 / 7) <= 10
+    taken = Counter()
+    for r in mixing.mix_copies(docs, share=1.3).collect():
+        taken[r.source_size] += r.copies * r.size
+    assert taken == {3000: words["a"], 1000: words["b"], 0: 0}
+
+
 def test_widespread_lines_leave_but_copies_stay(spark):
     rows = [(i, f"own text number {i} of this site\nACCEPT  cookies ", f"site{i}") for i in range(12)]
     rows += [(100 + i, "a whole text that every site has copied", f"site{i}") for i in range(12)]
@@ -193,6 +242,16 @@ def test_short_pages_lose_a_menu_that_outweighs_them(spark):
     assert all((cleaned[i].text, cleaned[i].n_removed_lines) == (text, 0) for i, text, _ in copies)
 
 
+def test_pages_of_their_own_survive_a_large_shared_menu(spark):
+    menu = [f"menu entry {i} leads to page {i} of the {word} section" for i, word in enumerate("abcdefghijklmnopqrstuvwxyz")]
+    news = [f"today {i} people of town {i} met in hall {i} to speak of matter {i}" for i in range(12)]
+    rows = [(i, "\n".join([*menu[:13], text, *menu[13:]]), f"site{i}", 7, 8, 9) for i, text in enumerate(news)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _keys int, _id int, n_lines int")
+    cleaned = lines.remove_widespread_lines(docs)
+    assert cleaned.columns == [*docs.columns, "n_removed_lines"]
+    assert {tuple(r) for r in cleaned.collect()} == {(i, text, f"site{i}", 7, 8, 27, 26) for i, text in enumerate(news)}
+
+
 def test_licences_are_found_whatever_their_typography(spark):
     from cubeforge.llm.licence_texts import LICENCES
 
