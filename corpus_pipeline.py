@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.llm.classifier import keep_good_documents, train_quality_model
+from cubeforge.llm.joins import broadcast_few
 from cubeforge.llm.lines import remove_widespread_lines
 from cubeforge.llm.mixing import mix_documents
 from cubeforge.llm.ngram_join import near_duplicate_components
@@ -37,10 +38,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that of smallest id."""
+    """One document of each group of near duplicates: that of smallest id.  Rows that
+    repeat an id are one document, that of the smallest text; rows without an id all
+    stay."""
     groups = near_duplicate_components(docs)
     others = groups.filter("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = broadcast_few(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    whole_rows = F.struct("text", *[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(whole_rows).alias("row")).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
