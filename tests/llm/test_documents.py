@@ -391,6 +391,33 @@ def test_repeated_and_missing_ids(spark, rows):
     assert lines.remove_widespread_lines(odd).count() == 4
 
 
+ODD_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, keys string, row int, copies int, _id int, size int, component_id int"
+
+
+def test_every_stage_takes_odd_rows(spark, data_root):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    folder = os.path.join(data_root, "sf0.001")
+    extra = ("k", 1, 2, 3, 4, 5)
+    random_ = random.Random(1)
+    texts = [None, "", " \n ", "word", " ".join(f"w{random_.randrange(5000)}" for _ in range(100_000))]
+    texts += [" ".join(f"v{random_.randrange(5000)}" for _ in range(60)) for _ in range(20)]
+    texts += [texts[5]] * 3 + [texts[6] + " more"]  # copies and a near copy
+    rows = [(i, text, None, f"s{i % 3}" if i % 4 else None, None if text is None else len(text), *extra) for i, text in enumerate(texts)]
+    rows += rows[:8] + [(None, texts[7], None, None, None, *extra)]  # repeated rows, no id
+    for docs in (spark.createDataFrame(rows, ODD_COLUMNS).repartition(3), spark.createDataFrame([], ODD_COLUMNS)):
+        for name, stage in pipeline.STAGES:
+            made = stage(spark, docs, folder)
+            found = made.collect()
+            if name == "best-fit packing":
+                assert len({r.doc_id for r in found}) == len({r.doc_id for r in docs.collect()})
+                continue
+            assert made.columns == docs.columns
+            assert {tuple(r) for r in found} <= {tuple(r) for r in docs.collect()}
+            if name == "n-gram Jaccard join" and found:
+                left = Counter(r.doc_id for r in found)
+                assert left == {i: 1 for i in [None, *range(25)]}
+
+
 def test_pipeline_over_the_small_tables(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(data_root, "sf0.001")
