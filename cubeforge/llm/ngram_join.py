@@ -101,7 +101,7 @@ def _send_ngrams(n: int, parts: int):
     two of these are enough for its block: a very frequent one does not pile up there."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 4 << 20):
             docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             order = np.argsort(docs, kind="stable")
             texts = utf8_texts(batch.column(1))

@@ -83,6 +83,7 @@ def _pieces(definition: str, capacity: int, end_id: int):
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             columns = list(zip(*rows)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        encoder(definition).rest()
 
     return cut
 

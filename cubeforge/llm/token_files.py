@@ -85,6 +85,7 @@ def _blocks(definition: str, end_id: int):
                     docs, parts = [], []
         if docs:
             yield close()
+        encoder(definition).rest()
 
     return write
 

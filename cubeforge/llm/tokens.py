@@ -12,6 +12,7 @@ from unicodedata import is_normalized, normalize
 
 #: Bytes of words remembered per process; beyond that the later half, mostly rare ones, goes.
 _REMEMBERED = 96 << 20
+_BETWEEN_TASKS = 50_000  # words
 _ENTRY = 180  # bytes that a remembered word takes besides its own and its ids'
 #: Marks that may end a word; < and > are left out, as they enclose special tokens.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
@@ -55,9 +56,9 @@ class _WordIds(dict):
         self.held += len(word) + len(ids) + _ENTRY
         return ids
 
-    def forget(self) -> None:
-        """Keep the half met first: what is frequent is met early."""
-        kept = dict(islice(self.items(), len(self) // 2))
+    def forget(self, most: int) -> None:
+        """Keep the ``most`` words met first: what is frequent is met early."""
+        kept = dict(islice(self.items(), most))
         self.clear()
         self.update(kept)
         self.held = sum(len(word) + len(ids) + _ENTRY for word, ids in kept.items())
@@ -98,12 +99,16 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         if self._ids.held > _REMEMBERED:
-            self._ids.forget()
+            self._ids.forget(len(self._ids) // 2)
         words = text.split()
         if len(words) < 2:
             return b"".join(map(self._ids.__getitem__, words))
         return b"".join(itemgetter(*words)(self._ids))
 
+    def rest(self) -> None:
+        """Free most memory at the end of a task; the worker may wait or do other work."""
+        self._ids.forget(_BETWEEN_TASKS)
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> WordEncoder:
