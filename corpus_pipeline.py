@@ -41,13 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each group of near duplicates: that of smallest id.  Rows that
     repeat an id are one document, that of the smallest text; rows without an id all
     stay."""
-    groups = near_duplicate_components(docs)
-    others = groups.filter("component_id <> doc_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
     repeated = broadcast_few(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
     whole_rows = F.struct("text", *[F.col(f"`{name}`") for name in docs.columns if name != "text"])
-    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(whole_rows).alias("row")).select("row.*")
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(whole_rows).alias("row")).select("row.*")
+    documents = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+    others = near_duplicate_components(docs).filter("component_id <> doc_id").select("doc_id")
+    return documents.join(broadcast_few(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
