@@ -94,7 +94,7 @@ def attach_cells(members: DataFrame, cells: DataFrame, keys: Sequence[str]) -> D
         *[F.col(k).alias(f"_cell_{k}") for k in keys],
         *[c for c in cells.columns if c not in keys],
     )
-    condition = [F.col(k).eqNullSafe(F.col(f"_cell_{k}")) for k in keys]
+    condition = [F.col(k).eqNullSafe(F.col(f"_cell_{k}")) for k in keys] or F.lit(True)  # without keys: one cell
     joined = members.join(renamed, condition, "left")
     return joined.drop(*[f"_cell_{k}" for k in keys])
 

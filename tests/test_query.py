@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubeforge.operators.clean import CLEAN_SCHEMA
-from cubeforge.operators.query import Cube, PreviousPeriod, query_cube
+from cubeforge.operators.query import Cube, LatestValue, PinnedValue, PreviousPeriod, query_cube
 
 DEC, JAN, FEB = dt.date(2023, 12, 5), dt.date(2024, 1, 9), dt.date(2024, 2, 1)
 
@@ -53,6 +53,35 @@ def test_a_month_stays_for_the_sales_of_the_month_before(cube):
     }
 
 
+def test_a_period_finds_the_one_before_whatever_is_filtered(cube):
+    before = {"before": PreviousPeriod("internet_sales")}
+    year = query_cube(cube, ["calendar_year"], ["internet_sales"], before, members={"calendar_year": [2024]})
+    assert [tuple(r) for r in year.collect()] == [(2024, Decimal("3.00"), Decimal("10.00"))]
+    # the quarter is not shown, but narrows the months that are
+    month = query_cube(cube, ["calendar_year", "month_number"], ["internet_sales"], before, members={"calendar_quarter": [1]})
+    assert set(map(tuple, month.collect())) == {(2024, 1, Decimal("3.00"), Decimal("10.00")), (2024, 2, None, Decimal("3.00"))}
+    # one month of each year beside the same month of the year before
+    january = query_cube(cube, ["calendar_year"], ["internet_sales"], before, members={"month_number": [1]}, keep_empty=True)
+    assert set(map(tuple, january.collect())) == {(2024, Decimal("3.00"), None)}
+
+
+def test_latest_value_per_row_and_over_the_whole_cube(cube):
+    latest = {"last": LatestValue("internet_sales")}
+    rows = query_cube(cube, ["subcategory"], ["line_count"], latest).collect()
+    assert set(map(tuple, rows)) == {
+        ("bikes", 2, Decimal("10.00"), DEC), ("caps", 1, Decimal("0.00"), DEC), (None, 1, Decimal("3.00"), JAN),
+    }
+    assert [tuple(r) for r in query_cube(cube, [], ["line_count"], latest).collect()] == [(4, Decimal("3.00"), JAN)]
+
+
+def test_a_pinned_member_replaces_the_rows_own(cube):
+    pinned = {"in_2023": PinnedValue("internet_sales", {"calendar_year": [2023]})}
+    rows = query_cube(cube, ["subcategory", "calendar_year"], ["internet_sales"], pinned, members={"calendar_year": [2024]})
+    assert set(map(tuple, rows.collect())) == {
+        ("bikes", 2024, None, Decimal("10.00")), (None, 2024, Decimal("3.00"), None),
+    }
+
+
 def test_filter_by_a_level_that_is_not_shown_and_keep_empty_members(cube):
     rows = query_cube(cube, ["category"], ["internet_sales"], members={"ship_year": [2024]}, keep_empty=True).collect()
     assert set(map(tuple, rows)) == {("x", Decimal("10.00")), ("y", None), (None, Decimal("3.00"))}
