@@ -33,6 +33,17 @@ def latest_with_value(cells: DataFrame, date_col: str, value_col: str,
     return out.select(*by, F.col("_latest.d").alias(date_col), F.col("_latest.v").alias(value_col))
 
 
+def combine_latest(states: DataFrame, date_col: str, value_col: str, by: Sequence[str] = ()) -> DataFrame:
+    """The latest date with a value and the sum on it, per group, from rows that are
+    such pairs themselves: single lines, or latest values of finer groups.
+
+    A finer group whose last date is earlier has nothing on the later one, so the
+    result is that of the lines, however they were combined before.
+    """
+    kept = states.where(F.col(value_col).isNotNull())
+    return latest_with_value(kept.groupBy(*by, date_col).agg(F.sum(value_col).alias(value_col)), date_col, value_col, by)
+
+
 def flag_single_date(dates: DataFrame, date_col: str, chosen: Column) -> Column:
     """1 where ``date_col`` equals the scalar ``chosen`` date, else 0."""
     return F.when(F.col(date_col) == chosen, F.lit(1)).otherwise(F.lit(0)).cast("int")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cubeforge.functions.text import fold_key
 from cubeforge.operators.cube import MONEY_SUM
+from cubeforge.session import cut_lineage
 
 # Level names a grain may use, and how each is derived from the cube fact.
 LEVELS: Mapping[str, Callable[[], Column]] = {
@@ -46,10 +47,16 @@ MEASURES = [
     ("order_quantity", "sum", "order_quantity"),
     ("line_count", "count", None),
 ]
-RESUMMABLE = {"sum", "count", "min", "max"}
+RESUMMABLE = {"sum", "count", "present", "min", "max"}
 PARTITIONS = ["measure_group", "aggregation_name", "order_year"]
 
 
+def _stored(measures) -> list[tuple[str, str, str | None]]:
+    """The measures and, for each sum, how many lines have a value in it: when the last
+    of them is taken back, the sum is NULL again and not zero."""
+    return [*measures, *[(f"{name}_lines", "present", source) for name, kind, source in measures if kind == "sum"]]
+
+
 def check_measures(measures: Sequence[tuple[str, str, str | None]]) -> None:
     """Reject measures whose stored partial results cannot be re-added."""
     bad = [name for name, kind, _ in measures if kind not in RESUMMABLE]
@@ -72,8 +79,8 @@ def declared_designs(designs: DataFrame) -> DataFrame:
 def _measure_aggregates(measures) -> list[Column]:
     out = []
     for name, kind, source in measures:
-        if kind == "count":
-            out.append(F.count(F.lit(1)).cast("bigint").alias(name))
+        if kind in ("count", "present"):
+            out.append(F.count(F.lit(1) if kind == "count" else source).cast("bigint").alias(name))
         else:
             agg = {"sum": F.sum, "min": F.min, "max": F.max}[kind](source)
             out.append(agg.cast(MONEY_SUM if name == "sales_amount" else "bigint").alias(name))
@@ -91,13 +98,14 @@ def _added_up(measures) -> list[Column]:
 
 def summarize(fact: DataFrame, designs: DataFrame, measures=MEASURES) -> DataFrame:
     """Rows of every design over ``fact`` (the cube fact), in the stored
-    layout: partition columns, every level, the measures.
+    layout: partition columns, every level, the measures, and for each sum the
+    number of lines with a value.
 
     Facts are summed once at the finest grain.  These sums, not the lines, meet
     each design of their measure group and are added up over the levels it names.
     """
     check_measures(measures)
-    levels = list(LEVELS)
+    measures, levels = _stored(measures), list(LEVELS)
     finest = fact.select(
         "measure_group", "order_year", *[LEVELS[n]().alias(n) for n in levels],
         *{source for _, _, source in measures if source},
@@ -124,7 +132,7 @@ STORE_SCHEMA = (
     "measure_group string, aggregation_name string, order_year int, calendar_year int, "
     "calendar_semester int, month_number int, category string, product_key bigint, "
     "employee_key bigint, ship_year int, sales_amount decimal(28,2), order_quantity bigint, "
-    "line_count bigint"
+    "line_count bigint, sales_amount_lines bigint, order_quantity_lines bigint"
 )
 
 
@@ -138,17 +146,66 @@ def read_summary(spark, store: str, measure_group: str, aggregation_name: str) -
     )
 
 
-def stored_line_counts(spark, store: str) -> DataFrame:
-    """``(measure_group, aggregation_name, partition_year, stored_lines)``: how many
-    lines each stored summary partition was built from; none if there is no store."""
+def apply_changes(store: str, designs: DataFrame, removed: DataFrame, added: DataFrame, measures=MEASURES) -> DataFrame:
+    """Bring the summaries at ``store`` up to date from the changes alone, without
+    reading the rest of the fact.
+
+    ``removed`` and ``added`` are cube facts: the lines as the summaries count them, and
+    as they are now.  A revised line is in both, and so are the lines of a product that
+    moved to another category.  Each side is summed per cell of every design, the
+    removed one with its sign turned, and added to the stored cells.  Only partitions
+    with a change are read and rewritten; one that loses all lines keeps a row of none.
+
+    Minima and maxima cannot be taken back and are refused.  Returns ``(measure_group,
+    aggregation_name, partition_year, line_count)`` of the rewritten partitions.
+    """
+    if fixed := [name for name, kind, _ in measures if kind in ("min", "max")]:
+        raise ValueError(f"measures {fixed} cannot be kept current by changes")
+    spark, declared = removed.sparkSession, declared_designs(designs)
+    kept, levels = _stored(measures), list(LEVELS)
+    names = [name for name, *_ in kept]
+    taken_back = summarize(removed, declared, measures).select(*PARTITIONS, *levels, *[(-F.col(n)).alias(n) for n in names])
+    changes = cut_lineage(taken_back.unionByName(summarize(added, declared, measures)))
+    touched = cut_lineage(changes.select(*PARTITIONS).distinct())
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched, PARTITIONS, "left_semi")
+    cells = stored.unionByName(changes).groupBy(*PARTITIONS, *levels).agg(*_added_up(kept)).where("line_count > 0")
+    sums = {n: F.when(F.col(f"{n}_lines") > 0, F.col(n)) for n, kind, _ in measures if kind == "sum"}
+    cells = cut_lineage(cells.withColumns(sums))  # written over what it was read from
+    emptied = touched.join(cells, PARTITIONS, "left_anti").withColumn("line_count", F.lit(0).cast("bigint"))
+    write_summaries(cells.unionByName(emptied, allowMissingColumns=True), store)
+    return cells.unionByName(emptied, allowMissingColumns=True).groupBy(
+        "measure_group", "aggregation_name", F.col("order_year").alias("partition_year")
+    ).agg(F.sum("line_count").alias("line_count"))
+
+
+def partition_marks(rows: DataFrame) -> DataFrame:
+    """``(measure_group, aggregation_name, partition_year, lines, mark)``: how many lines
+    each summary partition covers, and a checksum of its totals per category.  ``rows``
+    have the partition columns, ``category`` and the measures."""
+    totals = rows.groupBy(*PARTITIONS, "category").agg(*_added_up(MEASURES)).where("line_count > 0")
+    return totals.groupBy("measure_group", "aggregation_name", F.col("order_year").alias("partition_year")).agg(
+        F.sum("line_count").alias("lines"), F.bit_xor(F.xxhash64("category", *[name for name, *_ in MEASURES])).alias("mark")
+    )
+
+
+def stored_marks(spark, store: str) -> DataFrame:
+    """:func:`partition_marks` of what ``store`` holds; none if there is no store."""
     try:
         rows = spark.read.schema(STORE_SCHEMA).parquet(store)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         rows = spark.createDataFrame([], STORE_SCHEMA)
-    return rows.groupBy("measure_group", "aggregation_name", F.col("order_year").alias("partition_year")).agg(
-        F.sum("line_count").alias("stored_lines")
+    return partition_marks(rows)
+
+
+def expected_marks(fact: DataFrame, designs: DataFrame) -> DataFrame:
+    """:func:`partition_marks` of what a full build over ``fact`` would hold, from one
+    sum per partition and category."""
+    totals = fact.groupBy("measure_group", "order_year", "category").agg(*_measure_aggregates(MEASURES))
+    shown = F.when(F.array_contains("grain", "category"), F.col("category")).alias("category")
+    return partition_marks(
+        totals.join(designs, "measure_group").select(*PARTITIONS, shown, *[name for name, *_ in MEASURES])
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cubeforge.operators.clean import clean_order_lines
 from cubeforge.sources.tables import load_table
@@ -24,9 +23,5 @@ def calendar_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """The date members of the date dimension.
-
-    The calendar holds one row per day, a fixed size independent of the fact,
-    so it is broadcast to every join with the fact.
-    """
-    return F.broadcast(calendar(spark, folder).select("full_date"))
+    """The date members of the date dimension."""
+    return calendar(spark, folder).select("full_date")

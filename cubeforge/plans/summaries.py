@@ -11,19 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeforge.functions.calendar import semester_of
-from cubeforge.operators.clean import load_order_lines, read_clean_lines
-from cubeforge.operators.cube import INTERNET, MONEY_SUM, sales_cube_fact
+from cubeforge.functions.text import fold_key
+from cubeforge.operators.clean import LINE_KEY, clean_order_lines, load_order_lines
+from cubeforge.operators.cube import INTERNET, MONEY_SUM, product_categories, sales_cube_fact
+from cubeforge.operators.periods import combine_latest
+from cubeforge.operators.slices import lines_on_days
 from cubeforge.operators.summaries import (
     BUILD_LOG_SCHEMA,
+    MEASURES,
     STORE_SCHEMA,
+    apply_changes,
     audit_summaries,
     build_records,
     declared_designs,
+    expected_marks,
     fact_partitions,
     last_good_builds,
     read_summary,
     reaggregate,
-    stored_line_counts,
+    stored_marks,
     summarize,
     write_summaries,
 )
@@ -33,6 +39,7 @@ from cubeforge.sources.tables import load_table
 
 SLICE_YEAR = 2024
 SLICE_SEMESTER = 1
+CLOSING_TIME = "2025-01-01T00:00:00Z"
 STATS_GROUP = "Reseller Sales"
 STATS_YEAR = 2023
 SEMESTER_DESIGN = ("Internet Sales", "agg_semester_category")
@@ -62,6 +69,22 @@ def semester_slice_sales(spark: SparkSession, folder: str, year: int = SLICE_YEA
     )
 
 
+def calendar_slice_sales(spark: SparkSession, folder: str, year: int = SLICE_YEAR, quarter: int = 4,
+                         weekdays: tuple[int, ...] = (6, 7)) -> DataFrame:
+    """Sales per channel group and month on the weekends of one quarter.
+
+    The stored fact is partitioned by order year and knows nothing of quarters and
+    weekdays.  The calendar says which days are meant, and only their years are read.
+    """
+    days = calendar(spark, folder).where(
+        (F.col("calendar_year") == year) & (F.col("calendar_quarter") == quarter) & F.col("day_of_week").isin(*weekdays)
+    )
+    lines = lines_on_days(_stored_clean_lines(spark, folder), days)
+    return lines.groupBy("measure_group", F.month("order_date").alias("month_number")).agg(
+        F.sum("sales_amount").cast(MONEY_SUM).alias("sales_amount"), F.count(F.lit(1)).alias("line_count")
+    )
+
+
 def partition_name() -> Column:
     """Such as ``Reseller_Sales_2023``."""
     group = F.regexp_replace("measure_group", " ", "_")
@@ -109,8 +132,8 @@ def partition_slice_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest and highest order and ship semester ordinal per fact partition,
     and whether the range overlaps another partition's of the same group."""
     lines = clean_lines(spark, folder)
-    ordinals = F.broadcast(semester_ordinals(spark, folder))
-    dates = F.broadcast(calendar(spark, folder).select(F.col("full_date").alias("ship_date")))
+    ordinals = semester_ordinals(spark, folder)
+    dates = calendar(spark, folder).select(F.col("full_date").alias("ship_date"))
     order_sem = lines.groupBy("measure_group", "order_year", "order_semester").agg(F.count(F.lit(1)).alias("_n"))
     ship_sem = (
         lines.join(dates, "ship_date", "left_semi")
@@ -200,6 +223,58 @@ def aggregation_reaggregate(spark: SparkSession, folder: str) -> DataFrame:
     return reaggregate(read_summary(spark, store, *SEMESTER_DESIGN), ["calendar_year", "category"])
 
 
+def aggregation_by_changes(spark: SparkSession, folder: str, closing_time: str = CLOSING_TIME) -> DataFrame:
+    """The Internet semester-by-category summary, built from what was loaded before
+    ``closing_time`` and then kept current by the lines that came or changed since.
+
+    Only the keys loaded since are resolved again, and only cells they touch move.
+    """
+    out = new_output_dir(spark, "summary_changes")
+    raw, products = load_table(spark, folder, "order_lines"), load_table(spark, folder, "products")
+    designs = load_table(spark, folder, "agg_designs")
+    since = F.col("load_ts") >= F.lit(closing_time).cast("timestamp")
+    before, _ = load_order_lines(raw.where(~since), f"{out}/clean", None)
+    write_summaries(summarize(summary_fact(before, products), declared_designs(designs)), f"{out}/store")
+    keys = cut_lineage(raw.where(since).select(*LINE_KEY).distinct())
+    removed = summary_fact(before.join(keys, LINE_KEY, "left_semi"), products)
+    added = summary_fact(clean_order_lines(raw.join(keys, LINE_KEY, "left_semi").select(*raw.columns)), products)
+    apply_changes(f"{out}/store", designs, removed, added)
+    return read_summary(spark, f"{out}/store", *SEMESTER_DESIGN).select(
+        "calendar_year", "calendar_semester", "category", *[name for name, *_ in MEASURES]
+    )
+
+
+def recategorised(lines: DataFrame, before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What :func:`apply_changes` takes when the product table changes: the lines of
+    products whose category differs, under the old category and under the new one."""
+    old, new = (product_categories(products) for products in (before, after))
+    same = old.withColumnRenamed("category", "_before").join(new, "product_key", "full").where(
+        F.col("_before").eqNullSafe(F.col("category"))
+    )
+    keys = old.select("product_key").unionByName(new.select("product_key")).distinct().join(same, "product_key", "left_anti")
+    moved = lines.join(keys, "product_key", "left_semi").select(*lines.columns)
+    return summary_fact(moved, before), summary_fact(moved, after)
+
+
+def latest_sales_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subcategory's last date with Internet sales and that day's amount, answered
+    from stored latest values per product and year.
+
+    The state of a latest value is a date and what was sold on it.  States combine like
+    sums do (:func:`combine_latest`), so the fact is not read again for a coarser level.
+    """
+    out = new_output_dir(spark, "latest_values")
+    lines = clean_lines(spark, folder).select("measure_group", "order_year", "product_key", "order_date", "sales_amount")
+    states = combine_latest(lines, "order_date", "sales_amount", ["measure_group", "order_year", "product_key"])
+    states.write.partitionBy("measure_group", "order_year").parquet(out)
+    stored = spark.read.schema(states.schema).parquet(out).where(F.col("measure_group") == INTERNET)
+    members = load_table(spark, folder, "products").select("product_key", fold_key("subcategory").alias("subcategory"))
+    found = combine_latest(
+        stored.join(members, "product_key").where("subcategory is not null"), "order_date", "sales_amount", ["subcategory"]
+    )
+    return found.select("subcategory", F.col("order_date").alias("last_date"), F.col("sales_amount").cast(MONEY_SUM).alias("internet_sales"))
+
+
 def aggregation_partition_stats(spark: SparkSession, folder: str, measure_group: str | None = None,
                                 partition_year: int | None = None) -> DataFrame:
     """The size of every stored summary in every partition, beside the lines
@@ -233,9 +308,8 @@ def late_rows_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines loaded after their partition's last successful build of
     each design.
 
-    The builds side has one row per design and partition, a size fixed by
-    the number of partitions, so it is broadcast and the lines never shuffle
-    before the partial aggregate.
+    The builds side has one row per design and partition, which Spark broadcasts as
+    long as it is small; the lines then never shuffle before the partial aggregate.
     """
     designs = load_table(spark, folder, "agg_designs").select("measure_group", "aggregation_name").distinct()
     built = last_good_builds(load_table(spark, folder, "agg_builds")).join(
@@ -244,7 +318,7 @@ def late_rows_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     lines = clean_lines(spark, folder).select(
         "measure_group", F.col("order_year").alias("partition_year"), "load_ts", "sales_amount"
     )
-    late = lines.join(F.broadcast(built), ["measure_group", "partition_year"]).where(
+    late = lines.join(built, ["measure_group", "partition_year"]).where(
         F.col("load_ts") > F.col("last_built_at")
     )
     return late.groupBy("measure_group", "partition_year", "aggregation_name").agg(
@@ -259,11 +333,11 @@ def refresh_summaries(fact: DataFrame, designs: DataFrame, store: str, log: str)
     ``fact`` is :func:`summary_fact` over the current clean lines; the log at
     ``log`` holds every build of ``store`` so far.
 
-    Missing and stale partitions are rebuilt.  So are partitions that only lost
-    lines, to a revision that moved them elsewhere or withdrew them: no line in them
-    is newer than the build, so what they hold now is part of what was summarised,
-    and the line counts differ exactly if something left.  ``action`` tells what the
-    audit of the log asked for, so such a partition reads 'kept'.
+    Missing and stale partitions are rebuilt.  So are partitions whose totals per
+    category are not those of the fact, though no line in them is newer than the build:
+    they lost lines, to a revision that moved them elsewhere or withdrew them, or a
+    product of theirs has changed its category.  ``action`` tells what the audit of the
+    log asked for, so such a partition reads 'kept'.
 
     The audit is materialised before anything is written, so the returned
     actions describe the state found, not the state left.  Only the rebuilt
@@ -273,11 +347,12 @@ def refresh_summaries(fact: DataFrame, designs: DataFrame, store: str, log: str)
     keys = ["measure_group", "partition_year", "aggregation_name"]
     builds = spark.read.schema(BUILD_LOG_SCHEMA).parquet(log)
     audit = audit_summaries(fact_partitions(fact), designs, builds)
-    found = cut_lineage(audit.join(stored_line_counts(spark, store), keys, "full"))
+    expected = expected_marks(fact, declared_designs(designs)).select(*keys, F.col("mark").alias("expected_mark"))
+    found = cut_lineage(audit.join(stored_marks(spark, store).drop("lines"), keys, "full").join(expected, keys, "full"))
     outdated = F.col("status").isin("missing", "stale")
     lines = F.coalesce("line_count", F.lit(0))
     todo = found.where(
-        F.coalesce(outdated, F.lit(False)) | (lines != F.coalesce("stored_lines", F.lit(0)))
+        F.coalesce(outdated, F.lit(False)) | ~F.col("mark").eqNullSafe(F.col("expected_mark"))
     ).select(*keys, lines.alias("line_count"))
     if todo.limit(1).count():
         wanted = todo.withColumnRenamed("partition_year", "order_year")

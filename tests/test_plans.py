@@ -25,6 +25,12 @@ def test_semester_slice_reads_only_its_partition(spark, medium_dir):
     assert "Internet Sales" in plan.split("PartitionFilters")[1].splitlines()[0]
 
 
+def test_calendar_filters_prune_the_stored_fact_at_run_time(spark, medium_dir):
+    plan = _plan(summaries.calendar_slice_sales(spark, medium_dir))
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line and "order_year" in line]
+    assert filters and all("dynamicpruning" in line for line in filters)
+
+
 @pytest.mark.parametrize("job", [
     sales.category_date_nonempty,
     sales.category_date_proxy_filter,
