@@ -32,6 +32,7 @@ keeps such a key at one row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -136,12 +137,13 @@ def quarantine_order_lines(raw: DataFrame, resolved: DataFrame | None = None) ->
     rejected = resolved.where(F.col("ambiguous") | ~F.col("valid")).select(
         *[F.col(k).alias(f"_r_{k}") for k in LINE_KEY], F.col("latest.load_ts").alias("_r_load_ts")
     )
-    candidates = raw.join(
+    reported = [*LINE_KEY, "load_ts", "channel", "order_date"]
+    candidates = raw.select(*reported, row_fingerprint(_payload_columns(raw)).alias("_row")).join(
         rejected,
         [F.col(k) == F.col(f"_r_{k}") for k in LINE_KEY + ["load_ts"]],
         "left_semi",
     )
-    distinct_rows = candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = candidates.groupBy(*reported, "_row").agg(F.count(F.lit(1)).alias("copies"))
     reason = (
         F.when(F.col("order_date").isNull(), F.lit("no_order_date"))
         .when(~fold_key("channel").isin("internet", "reseller"), F.lit("bad_channel"))
@@ -165,6 +167,44 @@ def write_clean_lines(clean: DataFrame, clean_path: str) -> None:
     )
 
 
+def _slice_of(value: Column, bounds: list | None) -> Column:
+    """How many of the ``bounds`` are below ``value``; NULL is below all."""
+    return F.size(F.filter(F.lit(bounds), lambda bound: bound < value)) if bounds else F.lit(0)
+
+
+def _interleaved(places: Sequence[Column], bits: int) -> Column:
+    """One number from several of ``bits`` bits each, the highest bits of all first, so
+    that neighbours in it are near each other in every one of them."""
+    parts = []
+    for bit in range(bits):
+        for at, place in enumerate(places):
+            parts.append(F.shiftleft(F.shiftright(place, bit).bitwiseAND(F.lit(1)), bit * len(places) + at))
+    return reduce(lambda a, b: a.bitwiseOR(b), parts)
+
+
+def write_clustered(rows: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str],
+                    bits: int = 3, files: int | None = None) -> None:
+    """Write ``rows`` partitioned by some columns and clustered by others, so that the
+    value ranges in the files' footers tell most files apart.
+
+    Each clustering column is cut into ``2 ** bits`` slices of about as many rows, and
+    rows are sorted by tiles of slices, not by one column after the other.  A file then
+    covers a short range of every clustering column, and a filter on any of them skips
+    most files of a partition.  A value on very many rows is spread over several files.
+    ``files`` is the number of tasks that write; by default it follows the data's size.
+    """
+    shares = [place / 2 ** bits for place in range(1, 2 ** bits)]
+    bounds = rows.agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in cluster_by]).first()  # a few numbers
+    places = [_slice_of(F.col(c), bounds[c]) for c in cluster_by]
+    order = [*partition_by, "_tile", *cluster_by, "_spread"]
+    tiled = rows.withColumn("_tile", _interleaved(places, bits)).withColumn("_spread", F.xxhash64(*rows.columns))
+    ranged = tiled.repartitionByRange(files, *order) if files else tiled.repartitionByRange(*order)
+    (
+        ranged.sortWithinPartitions(*order).drop("_tile", "_spread")
+        .write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    )
+
+
 def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str | None) -> tuple[DataFrame, DataFrame | None]:
     """Run the load: write the clean fact partitioned by measure group and
     order year, and the rejected rows to quarantine (skipped when

@@ -36,22 +36,30 @@ from cubeforge.operators.clean import (
     read_clean_lines,
     resolve_line_versions,
 )
+from cubeforge.session import cut_lineage
 from cubeforge.sources.tables import validate_schema
 
 PARTITION_COLUMNS = ["measure_group", "order_year"]
 
 
-def merged_partitions(existing: DataFrame, batch_raw: DataFrame,
+def meet_batch(existing: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's keys resolved, and the stored lines of these keys.  Both are
+    materialised: the merge asks for them several times, the stored fact is scanned
+    for them once."""
+    resolved = cut_lineage(resolve_line_versions(validate_schema(batch_raw, "order_lines")))
+    return resolved, cut_lineage(existing.join(resolved.select(*LINE_KEY), LINE_KEY, "left_semi").select(*CLEAN_COLUMNS))
+
+
+def merged_partitions(existing: DataFrame, resolved: DataFrame, met: DataFrame,
                       quarantine: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The new content of every touched partition, and the touched partitions.
+    """The new content of every touched partition, and the touched partitions, from
+    the results of :func:`meet_batch`.
 
     Returns ``(content, touched)``: ``content`` holds the clean columns of
     every line the touched partitions keep or receive; ``touched`` lists the
     ``(measure_group, order_year)`` pairs that hold or receive a batch key.
     Batch lines no later than their key's last row in ``quarantine`` stay out.
     """
-    batch_raw = validate_schema(batch_raw, "order_lines")
-    resolved = resolve_line_versions(batch_raw)
     batch_keys = resolved.select(*LINE_KEY, F.col("latest.load_ts").alias("_b_ts"))
     batch_lines = clean_from_resolved(resolved)
     if quarantine is not None:
@@ -60,7 +68,7 @@ def merged_partitions(existing: DataFrame, batch_raw: DataFrame,
             F.col("_r_ts").isNull() | (F.col("load_ts") > F.col("_r_ts"))
         ).drop("_r_ts")
 
-    hit = existing.join(batch_keys, LINE_KEY, "inner")
+    hit = met.join(batch_keys, LINE_KEY)
     candidate = batch_lines.join(
         hit.select(*LINE_KEY, F.struct(*CLEAN_COLUMNS).alias("_stored"), F.col("load_ts").alias("_s_ts")),
         LINE_KEY, "left",
@@ -83,14 +91,12 @@ def merged_partitions(existing: DataFrame, batch_raw: DataFrame,
     return untouched_rows.unionByName(winners), touched
 
 
-def newly_rejected(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
+def newly_rejected(batch_raw: DataFrame, resolved: DataFrame, met: DataFrame) -> DataFrame:
     """Quarantine rows of the batch: those its own load rejects, and lines as
     late as a stored line that differs from them.  Rows older than the stored line
     decide nothing and are left out."""
-    batch_raw = validate_schema(batch_raw, "order_lines")
-    resolved = resolve_line_versions(batch_raw)
     own = quarantine_order_lines(batch_raw, resolved)
-    stored = existing.select(*LINE_KEY, F.col("load_ts").alias("_s_ts"), F.struct(*CLEAN_COLUMNS).alias("_stored"))
+    stored = met.select(*LINE_KEY, F.col("load_ts").alias("_s_ts"), F.struct(*CLEAN_COLUMNS).alias("_stored"))
     lines = clean_from_resolved(resolved).select(*LINE_KEY, F.struct(*CLEAN_COLUMNS).alias("_line"))
     ties = (
         resolved.join(lines, LINE_KEY).join(stored, LINE_KEY)
@@ -126,9 +132,11 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str, quarantine
     if not _marked(spark, mark):
         existing = read_clean_lines(spark, table_path)
         quarantine = spark.read.parquet(quarantine_path) if quarantine_path else None
-        content, touched = merged_partitions(existing, batch_raw, quarantine)
+        resolved, met = meet_batch(existing, batch_raw)
+        content, touched = merged_partitions(existing, resolved, met, quarantine)
+        touched = cut_lineage(touched)
         if quarantine_path:
-            newly_rejected(existing, batch_raw).write.mode("overwrite").parquet(f"{work_dir}/rejected")
+            newly_rejected(batch_raw, resolved, met).write.mode("overwrite").parquet(f"{work_dir}/rejected")
         touched.write.mode("overwrite").parquet(touched_path)
         (
             content.hint("rebalance", *PARTITION_COLUMNS)

@@ -7,12 +7,14 @@ and, for builds these jobs run, a log they append to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeforge.functions.calendar import semester_of
 from cubeforge.functions.text import fold_key
-from cubeforge.operators.clean import LINE_KEY, clean_order_lines, load_order_lines
+from cubeforge.operators.clean import LINE_KEY, clean_order_lines, load_order_lines, read_clean_lines, write_clustered
 from cubeforge.operators.cube import INTERNET, MONEY_SUM, product_categories, sales_cube_fact
 from cubeforge.operators.periods import combine_latest
 from cubeforge.operators.slices import lines_on_days
@@ -39,6 +41,7 @@ from cubeforge.sources.tables import load_table
 
 SLICE_YEAR = 2024
 SLICE_SEMESTER = 1
+SLICE_PRODUCT = 1
 CLOSING_TIME = "2025-01-01T00:00:00Z"
 STATS_GROUP = "Reseller Sales"
 STATS_YEAR = 2023
@@ -85,6 +88,22 @@ def calendar_slice_sales(spark: SparkSession, folder: str, year: int = SLICE_YEA
     )
 
 
+def clustered_product_sales(spark: SparkSession, folder: str, product_key: int = SLICE_PRODUCT, year: int = SLICE_YEAR,
+                            semester: int = SLICE_SEMESTER) -> DataFrame:
+    """One product's sales per day and channel group in one semester, read from a fact
+    whose files are clustered by order date and product, so that either filter skips
+    most files of the year."""
+    out = new_output_dir(spark, "clustered_lines")
+    write_clustered(clean_lines(spark, folder), out, ["measure_group", "order_year"], ["order_date", "product_key"])
+    begins, ends = dt.date(year, 6 * semester - 5, 1), dt.date(year, 6, 30) if semester == 1 else dt.date(year, 12, 31)
+    lines = read_clean_lines(spark, out).where(
+        (F.col("order_year") == year) & F.col("order_date").between(F.lit(begins), F.lit(ends)) & (F.col("product_key") == product_key)
+    )
+    return lines.groupBy("measure_group", "order_date").agg(
+        F.sum("sales_amount").cast(MONEY_SUM).alias("sales_amount"), F.count(F.lit(1)).alias("line_count")
+    )
+
+
 def partition_name() -> Column:
     """Such as ``Reseller_Sales_2023``."""
     group = F.regexp_replace("measure_group", " ", "_")
