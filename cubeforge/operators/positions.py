@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeforge.functions.text import fold_key
@@ -34,6 +34,9 @@ from cubeforge.session import cut_lineage
 # Columns a fetch returns from the catalog: is_nullable is shown as is_null.
 FETCH_COLUMNS = ["row_nr", "obj_name", "col_name", "obj_type", "is_null"]
 
+# Consecutive positions stored in one folder.
+BLOCK_ROWS = 1_000_000
+
 # Stand-in for an unbounded clamp limit; far beyond any position.
 _UNBOUNDED = 1 << 60
 
@@ -102,6 +105,33 @@ def carry_last(df: DataFrame, order_by: Sequence[Column], value: Column, column:
     )
 
 
+def running_totals(df: DataFrame, order_by: Sequence[Column], totals: dict[str, str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add running totals, the row itself included, in the order of ``order_by``;
+    ``totals`` names the new column for each summed one.
+
+    Each range of rows is summed by itself, and one row per range carries its total on
+    to the ranges after it.
+    """
+    ranged = cut_lineage(
+        df.repartitionByRange(_partition_count(df, num_partitions), *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    parts_before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_all_{c}") for c in totals]).select(
+        "_part", *[F.coalesce(F.sum(f"_all_{c}").over(parts_before), F.lit(0)).alias(f"_before_{c}") for c in totals]
+    )
+    rows_so_far = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.select("*", *[F.sum(c).over(rows_so_far).alias(name) for c, name in totals.items()])
+        .join(F.broadcast(carried), "_part")
+        .withColumns({name: F.col(name) + F.col(f"_before_{c}") for c, name in totals.items()})
+        .drop("_part", "_row", *[f"_before_{c}" for c in totals])
+    )
+
+
 def row_count(df: DataFrame) -> Column:
     """The number of rows of ``df`` as a scalar subquery column."""
     return df.agg(F.count(F.lit(1))).scalar()
@@ -149,6 +179,32 @@ def fetch_relative(indexed: DataFrame, requests: DataFrame, keep: Sequence[str]
     return fetch_at(requests, (F.col("anchor") + F.col("cnt")).cast("bigint"), indexed, list(keep))
 
 
+def store_positions(indexed: DataFrame, path: str, block_rows: int = BLOCK_ROWS) -> None:
+    """Store a numbered table (:func:`with_position`) at ``path`` as blocks of
+    ``block_rows`` consecutive positions, one folder each, beside the number of rows in
+    each block.  Numbering it again takes a sort of the table; reading it does not."""
+    block = F.floor((F.col("pos") - 1) / block_rows).alias("block")
+    rows = indexed.select("*", block)
+    rows.repartitionByRange("pos").sortWithinPartitions("pos").write.partitionBy("block").parquet(f"{path}/rows")
+    rows.where("false").write.parquet(f"{path}/columns")  # a table without rows leaves no file that names them
+    indexed.groupBy(block).agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.parquet(f"{path}/blocks")
+
+
+def fetch_stored(spark: SparkSession, path: str, requests: DataFrame, keep: Sequence[str] = ("request_id",),
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Answer absolute fetches as :func:`fetch_absolute` does, from a table stored by
+    :func:`store_positions` with the same ``block_rows``.  Only blocks that hold a wanted
+    position are read."""
+    total = spark.read.parquet(f"{path}/blocks").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    target = absolute_target(F.col("cnt"), F.lit(total))
+    wanted = requests.select(target.alias("_pos")).where(F.col("_pos").between(1, total)).distinct().select(
+        "_pos", F.floor((F.col("_pos") - 1) / block_rows).alias("_block")
+    )
+    stored = spark.read.schema(spark.read.parquet(f"{path}/columns").schema).parquet(f"{path}/rows")
+    found = stored.join(wanted, (F.col("block") == F.col("_block")) & (F.col("pos") == F.col("_pos")), "left_semi")
+    return fetch_at(requests, target, found, list(keep))
+
+
 def fetch_page(indexed: DataFrame, anchors: DataFrame, size: int, keep: Sequence[str],
                direction: int = 1) -> DataFrame:
     """The up to ``size`` rows after (``direction=1``) or before (``-1``)

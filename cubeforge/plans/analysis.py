@@ -9,7 +9,9 @@ from cubeforge.functions.text import fold_key
 from cubeforge.operators.clean import LINE_KEY, clean_order_lines
 from cubeforge.operators.cube import INTERNET, MONEY_SUM, line_measures, readd_measures
 from cubeforge.operators.query import Cube, PreviousPeriod, query_cube
+from cubeforge.operators.sketches import LG_CAPACITY, sketch_keys
 from cubeforge.plans.common import calendar, clean_lines
+from cubeforge.session import new_output_dir
 from cubeforge.sources.tables import load_table
 
 CLOSING_TIME = "2025-01-01T00:00:00Z"
@@ -55,6 +57,35 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def yearly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel group and year: how many customers bought (resellers are the
+    customers of their channel), how many of them had also bought the year before, and
+    how many have bought in any year so far.
+
+    Distinct counts of partitions do not add up, but sketches of their keys combine.  Each
+    partition is read once, to store its sketch; the answer comes from the sketches
+    alone, whose size does not depend on the data.  Counts are exact up to
+    ``sketch_capacity()`` customers, and beyond it have a standard error of
+    ``relative_error()`` of all customers compared.
+    """
+    partition = ["measure_group", "order_year"]
+    buyer = F.when(F.col("measure_group") == INTERNET, F.col("customer_key")).otherwise(F.col("reseller_key"))
+    lines = clean_order_lines(load_table(spark, folder, "order_lines"), ["customer_key", "reseller_key"])
+    out = new_output_dir(spark, "customer_sketches")
+    sketch_keys(lines.select(*partition, buyer.alias("customer")), partition, ["customer"]).write.parquet(out)
+    stored = spark.read.parquet(out)
+    earlier = stored.select(
+        F.col("measure_group").alias("_group"), F.col("order_year").alias("_year"), F.col("customer").alias("_earlier")
+    )
+    both = stored.join(earlier, (F.col("measure_group") == F.col("_group")) & (F.col("_year") <= F.col("order_year")))
+    before = F.when(F.col("_year") == F.col("order_year") - 1, F.theta_intersection("customer", "_earlier"))
+    return both.groupBy(*partition).agg(
+        F.max(F.when(F.col("_year") == F.col("order_year"), F.theta_sketch_estimate("customer"))).alias("customers"),
+        F.coalesce(F.max(F.theta_sketch_estimate(before)), F.lit(0)).cast("bigint").alias("returning_customers"),
+        F.theta_sketch_estimate(F.theta_union_agg("_earlier", LG_CAPACITY)).alias("customers_so_far"),
+    ).withColumnRenamed("order_year", "calendar_year")
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share an order, and how much oftener than chance.
 

@@ -16,11 +16,12 @@ from cubeforge.operators.constraints import key_violations, not_null_violations,
 from cubeforge.operators.edits import apply_judged_edits, judge_edits, update_at, update_where
 from cubeforge.operators.positions import (
     answer_relative,
-    fetch_absolute,
     fetch_page,
+    fetch_stored,
     first_rows,
     replay_sessions,
     session_end_positions,
+    store_positions,
     with_position,
 )
 from cubeforge.session import new_output_dir
@@ -33,6 +34,7 @@ UPDATE_POSITIONS = (1, 60, 70)
 FIRST_PAGE = 100
 NEXT_PAGE = 50
 PRIOR_PAGE = 30
+CATALOG_BLOCK = 100_000
 
 
 def catalog_order():
@@ -114,9 +116,12 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_absolute_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every ABSOLUTE request answered on its own; negative positions count
-    from the end."""
+    from the end.  The catalog is numbered and stored once; fetches read only the blocks
+    that hold a row they ask for."""
     requests = _requests(spark, folder).where(fold_key("fetch_kind") == "absolute")
-    return fetch_absolute(_indexed(spark, folder), requests)
+    index = new_output_dir(spark, "catalog_index")
+    store_positions(_indexed(spark, folder), index, CATALOG_BLOCK)
+    return fetch_stored(spark, index, requests, block_rows=CATALOG_BLOCK)
 
 
 def catalog_type_check(spark: SparkSession, folder: str) -> DataFrame:

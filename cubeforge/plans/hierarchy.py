@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.functions.text import fold_key, strip_blanks
+from cubeforge.operators.branches import branch_ranges, branch_totals
+from cubeforge.operators.clean import write_clustered
 from cubeforge.operators.cube import MONEY_SUM, RESELLER, attach_cells, cross_members
 from cubeforge.operators.hierarchy import (
     classify_unreached,
@@ -22,10 +24,11 @@ from cubeforge.operators.hierarchy import (
     walk_from_roots,
 )
 from cubeforge.plans.common import calendar_years, clean_lines
-from cubeforge.session import cut_lineage
+from cubeforge.session import cut_lineage, new_output_dir
 from cubeforge.sources.tables import load_table
 
 FLAT_DEPTH = 16
+BRANCH_HEAD = 5
 ROLLUP_MEASURES = [("reseller_sales", MONEY_SUM), ("order_quantity", "bigint"), ("line_count", "bigint")]
 
 
@@ -110,16 +113,35 @@ def level2_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def employee_subtree_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Reseller measures of every reached employee over its whole subtree
     (itself and all descendants), with its level: the rollup to every
-    ancestor at once.  Per-employee sums meet the closure, whose size is
-    employees times depth, never lines times depth."""
-    reached = reached_employees(spark, folder)
-    pairs = closure(reached, "employee_key").select("employee_key", "ancestor_key")
-    totals = _reseller_by_employee(spark, folder).join(pairs, "employee_key").groupBy(
-        F.col("ancestor_key").alias("employee_key")
-    ).agg(*[F.sum(m).cast(t).alias(m) for m, t in ROLLUP_MEASURES])
-    members = reached.select("employee_key", "level")
-    return attach_cells(members, totals, ["employee_key"]).select(
-        "employee_key", "level", *[m for m, _ in ROLLUP_MEASURES]
+    ancestor at once, as differences of running totals."""
+    return branch_totals(
+        reached_employees(spark, folder), "employee_key", _reseller_by_employee(spark, folder), ROLLUP_MEASURES
+    )
+
+
+def employee_branches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reached employee numbered so that its branch is one range: the employees
+    from its ``place`` to its ``last_place``.  Stored with the fact, the numbers turn
+    "everyone below" into a filter on one column."""
+    return branch_ranges(reached_employees(spark, folder), "employee_key")
+
+
+def branch_month_sales(spark: SparkSession, folder: str, employee_key: int = BRANCH_HEAD) -> DataFrame:
+    """Reseller sales per month of one employee's branch, read from a fact that carries
+    each line's place in the tree and is clustered by it, so that a branch is a range
+    whose files alone are read."""
+    branches = cut_lineage(employee_branches(spark, folder))
+    out = new_output_dir(spark, "lines_by_branch")
+    lines = clean_lines(spark, folder).where(F.col("measure_group") == RESELLER)
+    placed = lines.join(branches.select("employee_key", "place"), "employee_key").select(
+        "order_year", "order_date", "place", "sales_amount"
+    )
+    write_clustered(placed, out, ["order_year"], ["place"])
+    head = branches.where(F.col("employee_key") == employee_key).select("place", "last_place").first()
+    first, last = head or (0, 0)  # places start at 1
+    stored = spark.read.schema(placed.schema).parquet(out).where(F.col("place").between(first, last))
+    return stored.groupBy(F.col("order_year").alias("calendar_year"), F.month("order_date").alias("month_number")).agg(
+        F.sum("sales_amount").cast(MONEY_SUM).alias("reseller_sales"), F.count(F.lit(1)).alias("line_count")
     )
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cubeforge.operators import hierarchy as tree
+from cubeforge.operators.branches import branch_ranges, branch_totals
 from cubeforge.plans import hierarchy
 from cubeforge.operators.hierarchy import (
     classify_unreached,
@@ -125,3 +126,27 @@ def test_level2_jobs_take_trees_of_any_depth(spark, small_dir, tmp_path):
     rows.select("*", *others, *dates).select(source.columns).write.parquet(str(tmp_path / "employees.parquet"))
     found = hierarchy.employee_level2_members(spark, str(tmp_path)).collect()
     assert [(r.employee_key, r.root_key, r.subtree_size) for r in found] == [(2, 1, 17)]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 14)), st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=14))
+def test_branch_sums_and_ranges_equal_a_walk(spark, drawn):
+    rows = [(k, p, amount) for k, (p, amount) in enumerate(drawn)]
+    paths, _ = _python_walk(rows)
+    nodes = spark.createDataFrame(rows, SCHEMA)
+    reached = cut_lineage(walk_from_roots(nodes, "key", "parent"))
+    below = {k: [n for n in paths if k in paths[n]] for k in paths}
+    sums = {r["key"]: r["amount"] for r in branch_totals(reached, "key", nodes, [("amount", "bigint")]).collect()}
+    values = {k: [drawn[n][1] for n in below[k] if drawn[n][1] is not None] for k in paths}
+    assert sums == {k: sum(v) if v else None for k, v in values.items()}
+    placed = {r["key"]: r for r in branch_ranges(reached, "key").collect()}
+    assert sorted(r["place"] for r in placed.values()) == list(range(1, len(paths) + 1))
+    for k, r in placed.items():
+        assert sorted(n for n in placed if r["place"] <= placed[n]["place"] <= r["last_place"]) == sorted(below[k])
+
+
+def test_subtree_sales_need_no_closure(spark, medium_dir):
+    sales = hierarchy.employee_subtree_sales(spark, medium_dir)
+    assert "explode" not in sales._jdf.queryExecution().toString()
+    level2 = hierarchy.level2_rollup(spark, medium_dir)
+    assert sorted(map(str, sales.where("level = 2").select(*level2.columns).collect())) == sorted(map(str, level2.collect()))

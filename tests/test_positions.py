@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cubeforge.operators.positions import (
     fetch_absolute,
     fetch_relative,
+    fetch_stored,
     replay_sessions,
+    store_positions,
     with_position,
 )
 from cubeforge.plans.catalog import catalog_order
@@ -111,3 +113,16 @@ def test_random_sessions_match_a_python_cursor(spark, n, script):
     assert got == _python_replay(n, requests)
     found = replayed.where(F.col("fs") == 0).where(F.col("row_nr") != F.col("pos") - 1).count()
     assert found == 0
+
+
+def test_stored_positions_answer_alike_and_read_only_wanted_blocks(spark, tmp_path):
+    indexed = with_position(_catalog(spark, [5, None, 3, 3, 1, 9, None, 2, 8, 7, 6, 4]), catalog_order())
+    asked = [(1, 3), (2, -1), (3, 0), (4, None), (5, 99), (6, 3), (7, -12), (8, -13)]
+    requests = spark.createDataFrame(asked, "request_id bigint, cnt bigint")
+    store_positions(indexed, str(tmp_path / "all"), block_rows=3)
+    stored = fetch_stored(spark, str(tmp_path / "all"), requests, block_rows=3)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, fetch_absolute(indexed, requests).collect()))
+    scans = [line for line in stored._jdf.queryExecution().toString().splitlines() if "FileScan" in line and "block#" in line]
+    assert scans and all("dynamicpruning" in line for line in scans)
+    store_positions(indexed.where("false"), str(tmp_path / "none"))
+    assert {r["fs"] for r in fetch_stored(spark, str(tmp_path / "none"), requests).collect()} == {-1}
