@@ -1,9 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-The overlaps of all documents would be the product of the sparse document by
-n-gram matrix with its transpose.  That product is not computed, since a frequent
-n-gram adds to the cells of all pairs of its documents.  Only few cells can reach
-the threshold ``t``; sizes tell which, and only these pairs are compared:
+The overlaps of all documents are the product of the sparse document by n-gram
+matrix with its transpose.  Few of its cells can reach the threshold ``t``, so the
+product is taken block by block, and sizes rule out all other cells early:
 
 1. Documents with equal n-grams are one row of the matrix.
 2. The matrix is dealt out in blocks of n-grams.  Each block finds its columns
@@ -13,13 +12,16 @@ the threshold ``t``; sizes tell which, and only these pairs are compared:
 3. Two sets with similarity ``t`` share one of the first
    ``size - ceil(t * size) + 1`` n-grams of each, in any order common to all.
    With rare n-grams first, these columns are short; a fixed number of counters
-   tells the frequent ones.
+   tells the frequent ones.  Columns with the same rows, such as the n-grams of a
+   passage that some documents share, become one weighted column.
 4. Each column first links its documents to its smallest one only, so a large
-   group of near copies costs a few pairs per document and not all pairs.  Then
-   only pairs of documents that are still in different components are compared,
-   if their sizes and places in the column allow the threshold at all.
+   group of near copies costs a few pairs per document and not all pairs.
+5. Then the product of these columns adds up the overlap of each pair of documents
+   that are still in different components.  A pair is discarded if what it has in common
+   so far and all that may follow cannot reach the threshold.
 
-Each comparison intersects the two sets of n-grams, so the components are exact.
+The pairs that remain get their exact overlap from their whole sets, so the components
+are exact.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ from cubeforge.llm.words import in_slices, mix, utf8_texts, window_hashes, word_
 from cubeforge.session import cut_lineage
 
 _WIDTH = 5  # bytes of a hash within its block
+_FULL_WIDTH = 8  # and with the number of its block, which tells n-grams of all blocks apart
 _NO_DIGEST = np.iinfo(np.int64).min
 _COUNTERS = 1 << 18  # for how often n-grams occur; they only set the order
 
@@ -95,6 +98,17 @@ def _two_of_each(hashes: np.ndarray, digests: np.ndarray) -> np.ndarray:
     return new | (other & (count - count[start] == 1))
 
 
+def _block(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The block of each n-gram, by the bits that are not sent to it."""
+    return (hashes >> np.uint64(8 * _WIDTH)) % np.uint64(parts)
+
+
+def _numbered(hashes: np.ndarray, block: np.ndarray | int) -> np.ndarray:
+    """N-grams as numbers that differ between blocks too."""
+    within = hashes & np.uint64((1 << 8 * _WIDTH) - 1)
+    return within | (np.asarray(block).astype(np.uint64) << np.uint64(8 * _WIDTH))
+
+
 def _send_ngrams(n: int, parts: int):
     """Each batch of documents as rows for the blocks of n-grams.  An n-gram that
     the batch holds more than once is known to be shared if its documents differ, and
@@ -115,10 +129,11 @@ def _send_ngrams(n: int, parts: int):
             owner, hashes = owner[grouped], hashes[grouped]
             entries = blocks.Entries(docs[order], sizes, digests, owner, hashes, np.zeros(0, np.int32))
             shared = _shared(hashes, digests[owner])
-            rows = list(entries.take(shared, all_docs=True).by_document(parts, _WIDTH, all_docs=True))
+            known = entries.take(shared, all_docs=True)
+            known.hashes = _numbered(known.hashes, _block(known.hashes, parts))
+            rows = list(known.by_document(parts, _FULL_WIDTH, all_docs=True))
             sent = entries.take(sent)
-            sent.digests = sent.digests & 0xFFFFFFFF  # enough to tell two sets apart
-            part = (sent.hashes >> np.uint64(48)) % np.uint64(parts)
+            part = _block(sent.hashes, parts)
             rows += sent.split(part.astype(np.uint16 if parts < 1 << 16 else np.int64), False, _WIDTH)
             yield blocks.record_batch(rows)
 
@@ -136,7 +151,8 @@ def _shared_columns(parts: int):
         entries = blocks.merged(read)
         shared = _shared(entries.hashes, entries.digests[entries.owner])
         entries.digests = np.full(len(entries.docs), _NO_DIGEST)
-        found = entries.take(shared).by_document(parts, _WIDTH)
+        entries.hashes = _numbered(entries.hashes, int(rows.part.iloc[0]))
+        found = entries.take(shared).by_document(parts, _FULL_WIDTH)
         return pd.concat([done, pd.DataFrame(list(found), columns=rows.columns)])
 
     return find
@@ -147,7 +163,7 @@ def _candidates(percent: int):
     enough shared n-grams for a partner, these n-grams."""
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        entries = blocks.merged([blocks.Entries.of_row(r, _WIDTH) for r in rows.itertuples()])
+        entries = blocks.merged([blocks.Entries.of_row(r, _FULL_WIDTH) for r in rows.itertuples()])
         docs, at = np.unique(entries.docs, return_inverse=True)
         sizes, digests = np.zeros(len(docs), np.int64), np.full(len(docs), _NO_DIGEST)
         np.maximum.at(sizes, at, entries.sizes)
@@ -227,6 +243,42 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     return _components(sized, percent)
 
 
+def _weighted(columns: DataFrame) -> DataFrame:
+    """``columns(gram, doc, n, before)`` that two or more documents share, those with
+    the same documents as one: ``column, head, doc, n, weight, last``.
+
+    ``head`` is the smallest document, ``weight`` the number of n-grams, and ``last``
+    the place of the last of them in the document's set.
+    """
+    rows = columns.groupBy("gram").agg(
+        F.min("doc").alias("head"), F.count(F.lit(1)).alias("df"), F.bit_xor(F.xxhash64("doc")).alias("docs")
+    ).filter("df > 1").withColumn("column", F.xxhash64("head", "df", "docs")).select("gram", "head", "column")
+    return columns.join(rows, "gram").groupBy("column", "head", "doc", "n").agg(
+        F.count(F.lit(1)).alias("weight"), F.max("before").alias("last")
+    )
+
+
+def _possible_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components (``own``) that may reach the threshold.
+
+    The product of the columns adds up what a pair shares.  After the last n-gram
+    counted, no more can follow than either set has left.  A pair has a member outside the
+    component of the column's head (``lead``); if both are, the smaller one asks.
+    """
+    outside = placed.filter("own <> lead").select("column", *(F.col(c).alias(f"{c}_a") for c in ("doc", "n", "last", "own")))
+    needed = F.ceil((F.col("n") + F.col("n_a")) * percent / (100 + percent))
+    left = F.least(F.col("n") - F.col("last"), F.col("n_a") - F.col("last_a")) - 1
+    once = (F.col("own") == F.col("lead")) | (F.col("doc_a") < F.col("doc"))
+    # what lies before the places and after them bounds the overlap already
+    near = F.least("last", "last_a") + 1 + left >= needed
+    met = outside.join(placed, "column").filter((F.col("own") != F.col("own_a")) & once & near)
+    return (
+        met.groupBy(F.least("doc", "doc_a").alias("a"), F.greatest("doc", "doc_a").alias("b"), needed.alias("needed"))
+        .agg(F.sum("weight").alias("both"), F.min(left).alias("left"))
+        .filter("both + left >= needed").select("a", "b")
+    )
+
+
 def _components(sized: DataFrame, percent: int) -> DataFrame:
     firsts = broadcast_few(
         sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
@@ -251,8 +303,7 @@ def _components(sized: DataFrame, percent: int) -> DataFrame:
         .select("doc", "n", alone.alias("alone"), F.posexplode(F.slice("grams", F.lit(1), prefix.cast("int"))).alias("at", "gram"))
         .select("doc", "n", "gram", (F.col("alone") + F.col("at")).alias("before"))
     )
-    heads = columns.groupBy("gram").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("df")).filter("df > 1")
-    columns = cut_lineage(columns.join(heads.drop("df"), "gram"))
+    columns = cut_lineage(_weighted(columns))
     stars = columns.filter("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
     links = cut_lineage(_verified(stars, sets, percent))
     grouped = connected_components(links)
@@ -262,16 +313,9 @@ def _components(sized: DataFrame, percent: int) -> DataFrame:
 
     placed = cut_lineage(
         columns.join(component("doc", "own"), "doc", "left").join(component("head", "lead"), "head", "left")
-        .select("gram", "doc", "n", "before", F.coalesce("own", "doc").alias("own"), F.coalesce("lead", "head").alias("lead"))
-    )
-    outside = placed.filter("own <> lead").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("doc", "n", "before", "own")))
-    needed = F.ceil((F.col("n") + F.col("n_a")) * percent / (100 + percent))
-    possible = F.least(F.col("n") - F.col("before"), F.col("n_a") - F.col("before_a"))
-    pairs = (
-        outside.join(placed, "gram").filter((F.col("own") != F.col("own_a")) & (possible >= needed))
-        .select(F.least("doc", "doc_a").alias("a"), F.greatest("doc", "doc_a").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti")
+        .withColumns({"own": F.coalesce("own", "doc"), "lead": F.coalesce("lead", "head")})
     )
+    pairs = _possible_pairs(placed, percent).join(stars, ["a", "b"], "left_anti")
     more = _verified(pairs, sets, percent)
     # stars of the first components, joined by the new links
     final = connected_components(links.unionByName(more))

@@ -55,7 +55,8 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
+def compared_with_all(rows) -> dict[int, tuple[int, int]]:
+    """``n_shingles, component_id`` per document, from every pair of them."""
     def ngrams(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
@@ -67,9 +68,29 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {doc: low if c == high else c for doc, c in component.items()}
+    assert 1 < len(set(component.values())) < len(component)
+    return {doc: (len(sets[doc]), component[doc]) for doc in sets}
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_components(docs).collect()}
-    assert found == {doc: (len(sets[doc]), component[doc]) for doc in sets}
-    assert len(set(component.values())) < len(component)
+    assert found == compared_with_all(rows)
+
+
+def test_texts_of_shared_passages_equal_all_pairs(spark):
+    """Passages shuffled into many texts share much without a link, or just enough for one."""
+    random_ = random.Random(11)
+    passages = [" ".join(f"w{random_.randrange(900)}" for _ in range(random_.randint(8, 60))) for _ in range(14)]
+    rows = [(i, " ".join(random_.sample(passages, random_.randint(5, 12)))) for i in range(150)]
+    found = ngram_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == compared_with_all(rows)
+
+
+def test_ngrams_have_as_many_blocks_as_asked_for():
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 1 << 20, dtype=np.uint64)
+    blocks = ngram_join._block(hashes, 1 << 18)
+    assert len(np.unique(blocks)) > 250_000
+    assert len(np.unique(ngram_join._numbered(hashes, blocks))) == len(np.unique(hashes))
 
 
 def test_repeated_passages_equal_a_scan_in_order(docs, rows):
