@@ -1,8 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-The overlaps of all documents are the product of the sparse document by n-gram
-matrix with its transpose.  Few of its cells can reach the threshold ``t``, so the
-product is taken block by block, and sizes rule out all other cells early:
+The overlaps of all documents would be the product of the sparse document by
+n-gram matrix with its transpose.  That product is not computed, since a frequent
+n-gram adds to the cells of all pairs of its documents.  Only few cells can reach
+the threshold ``t``; sizes tell which, and only these pairs are compared:
 
 1. Documents with equal n-grams are one row of the matrix.
 2. The matrix is dealt out in blocks of n-grams.  Each block finds its columns
@@ -13,15 +14,13 @@ product is taken block by block, and sizes rule out all other cells early:
    ``size - ceil(t * size) + 1`` n-grams of each, in any order common to all.
    With rare n-grams first, these columns are short; a fixed number of counters
    tells the frequent ones.  Columns with the same rows, such as the n-grams of a
-   passage that some documents share, become one weighted column.
+   passage that some documents share, become one column.
 4. Each column first links its documents to its smallest one only, so a large
-   group of near copies costs a few pairs per document and not all pairs.
-5. Then the product of these columns adds up the overlap of each pair of documents
-   that are still in different components.  A pair is discarded if what it has in common
-   so far and all that may follow cannot reach the threshold.
+   group of near copies costs a few pairs per document and not all pairs.  Then
+   only pairs of documents that are still in different components are compared,
+   if their sizes and places in the column allow the threshold at all.
 
-The pairs that remain get their exact overlap from their whole sets, so the components
-are exact.
+Each comparison intersects the two sets of n-grams, so the components are exact.
 """
 
 from __future__ import annotations
@@ -243,40 +242,37 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     return _components(sized, percent)
 
 
-def _weighted(columns: DataFrame) -> DataFrame:
+def _distinct_columns(columns: DataFrame) -> DataFrame:
     """``columns(gram, doc, n, before)`` that two or more documents share, those with
-    the same documents as one: ``column, head, doc, n, weight, last``.
+    the same documents as one: ``column, head, doc, n, first, last``.
 
-    ``head`` is the smallest document, ``weight`` the number of n-grams, and ``last``
-    the place of the last of them in the document's set.
+    ``head`` is the smallest document; ``first`` and ``last`` are the places of the
+    column's first and last n-gram in the document's set.
     """
     rows = columns.groupBy("gram").agg(
         F.min("doc").alias("head"), F.count(F.lit(1)).alias("df"), F.bit_xor(F.xxhash64("doc")).alias("docs")
     ).filter("df > 1").withColumn("column", F.xxhash64("head", "df", "docs")).select("gram", "head", "column")
     return columns.join(rows, "gram").groupBy("column", "head", "doc", "n").agg(
-        F.count(F.lit(1)).alias("weight"), F.max("before").alias("last")
+        F.min("before").alias("first"), F.max("before").alias("last")
     )
 
 
 def _possible_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different components (``own``) that may reach the threshold.
 
-    The product of the columns adds up what a pair shares.  After the last n-gram
-    counted, no more can follow than either set has left.  A pair has a member outside the
-    component of the column's head (``lead``); if both are, the smaller one asks.
+    The first column that a pair shares must leave enough of both sets behind it, and what
+    lies before and after any n-gram they share bounds their overlap.  A pair has a member
+    outside the component of the column's head (``lead``); if both are, the smaller one asks.
     """
-    outside = placed.filter("own <> lead").select("column", *(F.col(c).alias(f"{c}_a") for c in ("doc", "n", "last", "own")))
+    asking = [F.col(c).alias(f"{c}_a") for c in ("doc", "n", "first", "last", "own")]
     needed = F.ceil((F.col("n") + F.col("n_a")) * percent / (100 + percent))
-    left = F.least(F.col("n") - F.col("last"), F.col("n_a") - F.col("last_a")) - 1
+    follows = F.least(F.col("n") - F.col("first"), F.col("n_a") - F.col("first_a"))
+    around = F.least("last", "last_a") + F.least(F.col("n") - F.col("last"), F.col("n_a") - F.col("last_a"))
     once = (F.col("own") == F.col("lead")) | (F.col("doc_a") < F.col("doc"))
-    # what lies before the places and after them bounds the overlap already
-    near = F.least("last", "last_a") + 1 + left >= needed
-    met = outside.join(placed, "column").filter((F.col("own") != F.col("own_a")) & once & near)
-    return (
-        met.groupBy(F.least("doc", "doc_a").alias("a"), F.greatest("doc", "doc_a").alias("b"), needed.alias("needed"))
-        .agg(F.sum("weight").alias("both"), F.min(left).alias("left"))
-        .filter("both + left >= needed").select("a", "b")
+    met = placed.filter("own <> lead").select("column", *asking).join(placed, "column").filter(
+        (F.col("own") != F.col("own_a")) & once & (follows >= needed) & (around >= needed)
     )
+    return met.select(F.least("doc", "doc_a").alias("a"), F.greatest("doc", "doc_a").alias("b")).distinct()
 
 
 def _components(sized: DataFrame, percent: int) -> DataFrame:
@@ -303,7 +299,7 @@ def _components(sized: DataFrame, percent: int) -> DataFrame:
         .select("doc", "n", alone.alias("alone"), F.posexplode(F.slice("grams", F.lit(1), prefix.cast("int"))).alias("at", "gram"))
         .select("doc", "n", "gram", (F.col("alone") + F.col("at")).alias("before"))
     )
-    columns = cut_lineage(_weighted(columns))
+    columns = cut_lineage(_distinct_columns(columns))
     stars = columns.filter("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
     links = cut_lineage(_verified(stars, sets, percent))
     grouped = connected_components(links)
