@@ -76,24 +76,31 @@ def is_valid_line(order_date: Column, channel: Column) -> Column:
     return order_date.isNotNull() & fold_key(channel).isin("internet", "reseller")
 
 
+def line_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per line key with ``latest`` (struct of ``load_ts``, the row fingerprint
+    ``fp``, the kept columns and ``extra`` of the greatest row at the latest ``load_ts``)
+    and ``lowest`` (the least fingerprint there).  Versions of several loads combine by
+    ``max`` of the one and ``min`` of the other."""
+    kept = [*KEPT_COLUMNS, *extra]
+    # Reduced before the aggregation, whose map side sorts the rows it is given.
+    rows = raw.select(*LINE_KEY, "load_ts", row_fingerprint(_payload_columns(raw)).alias("fp"), *kept)
+    hi = F.max(F.struct("load_ts", "fp", *kept))
+    lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), F.col("fp")))
+    return rows.groupBy(*LINE_KEY).agg(hi.alias("latest"), lo.alias("lowest"))
+
+
 def resolve_line_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per line key with its latest version and whether it is usable.
     ``extra`` names further raw columns to keep.
 
-    Columns: the key, ``latest`` (struct of ``load_ts``, the row fingerprint
-    and the kept columns of the greatest row at the latest ``load_ts``),
-    ``ambiguous`` (several distinct rows share that ``load_ts``) and ``valid``
-    (the latest row has an order date and a known channel).
+    Columns: the key, ``latest`` (see :func:`line_versions`), ``ambiguous`` (several
+    distinct rows share that ``load_ts``) and ``valid`` (the latest row has an order
+    date and a known channel).
     """
-    fingerprint = row_fingerprint(_payload_columns(raw))
-    hi = F.max(F.struct(F.col("load_ts"), fingerprint.alias("fp"), *[F.col(c) for c in [*KEPT_COLUMNS, *extra]]))
-    lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), fingerprint.alias("fp")))
-    resolved = raw.groupBy(*LINE_KEY).agg(hi.alias("latest"), lo.alias("lowest"))
-    same = F.col("latest.fp") == F.col("lowest.fp")
-    return resolved.select(
+    return line_versions(raw, extra).select(
         *LINE_KEY,
         "latest",
-        (~same).alias("ambiguous"),
+        (F.col("latest.fp") != F.col("lowest.fp")).alias("ambiguous"),
         is_valid_line(F.col("latest.order_date"), F.col("latest.channel")).alias("valid"),
     )
 

@@ -102,6 +102,12 @@ def test_stream_reports_the_days_that_a_revision_changes(spark):
     ]
 
 
+def test_clean_load_sorts_only_what_it_keeps(spark):
+    plan = clean_order_lines(spark.createDataFrame(ROWS, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "sales_amount" in aggregate and "order_comment" not in aggregate
+
+
 def test_merge_empties_a_partition_and_is_not_replayed(spark):
     out = tempfile.mkdtemp(prefix="merge-")
     old = _line("SO1", 1, "Internet", 2, "10.00", order_date=dt.date(2023, 5, 1))
