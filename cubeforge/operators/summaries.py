@@ -110,7 +110,9 @@ def summarize(fact: DataFrame, designs: DataFrame, measures=MEASURES) -> DataFra
         "measure_group", "order_year", *[LEVELS[n]().alias(n) for n in levels],
         *{source for _, _, source in measures if source},
     ).groupBy("measure_group", "order_year", *levels).agg(*_measure_aggregates(measures))
-    of_design = finest.join(designs.select("measure_group", "aggregation_name", "grain"), "measure_group").select(
+    # One row per design: dealt by measure group, all sums of a group would meet in one task.
+    named = F.broadcast(designs.select("measure_group", "aggregation_name", "grain"))
+    of_design = finest.join(named, "measure_group").select(
         *PARTITIONS, *[F.when(F.array_contains("grain", n), F.col(n)).alias(n) for n in levels],
         *[name for name, _, _ in measures],
     )
@@ -205,7 +207,7 @@ def expected_marks(fact: DataFrame, designs: DataFrame) -> DataFrame:
     totals = fact.groupBy("measure_group", "order_year", "category").agg(*_measure_aggregates(MEASURES))
     shown = F.when(F.array_contains("grain", "category"), F.col("category")).alias("category")
     return partition_marks(
-        totals.join(designs, "measure_group").select(*PARTITIONS, shown, *[name for name, *_ in MEASURES])
+        totals.join(F.broadcast(designs), "measure_group").select(*PARTITIONS, shown, *[name for name, *_ in MEASURES])
     )
 
 

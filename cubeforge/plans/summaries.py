@@ -375,10 +375,11 @@ def refresh_summaries(fact: DataFrame, designs: DataFrame, store: str, log: str)
     ).select(*keys, lines.alias("line_count"))
     if todo.limit(1).count():
         wanted = todo.withColumnRenamed("partition_year", "order_year")
-        facts = fact.join(wanted.select("measure_group", "order_year").distinct(), ["measure_group", "order_year"],
-                          "left_semi")
+        # One row per partition and design; dealt by partition, a year's lines would meet in one task.
+        partitions = F.broadcast(wanted.select("measure_group", "order_year").distinct())
+        facts = fact.join(partitions, ["measure_group", "order_year"], "left_semi")
         rows = summarize(facts, declared_designs(designs)).join(
-            wanted, ["measure_group", "aggregation_name", "order_year"], "left_semi"
+            F.broadcast(wanted), ["measure_group", "aggregation_name", "order_year"], "left_semi"
         )
         emptied = wanted.where("line_count = 0")  # dynamic overwrite cannot empty a partition
         write_summaries(rows.unionByName(emptied, allowMissingColumns=True), store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal
 
@@ -34,6 +35,13 @@ def test_designs_with_reordered_levels_have_every_row_once(spark):
     assert sorted(rows) == [(name, 2023, "Bikes", None, Decimal("30.00"), 2) for name in ("a", "b")]
 
 
+def test_lines_of_a_measure_group_do_not_meet_in_one_task(spark):
+    designs = spark.createDataFrame([("Internet Sales", "a", ["category"])], DESIGNS)
+    plan = summarize(spark.createDataFrame([], FACT), designs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert all("order_year" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", plan))
+
+
 def test_unknown_levels_are_rejected(spark):
     with pytest.raises(ValueError, match="colour"):
         declared_designs(spark.createDataFrame([("Internet Sales", "a", ["colour"])], DESIGNS))
