@@ -4,6 +4,7 @@ hand-built order lines."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -102,6 +103,21 @@ def test_stream_reports_the_days_that_a_revision_changes(spark):
     ]
 
 
+def test_stream_keeps_lines_only_where_it_writes_them(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    late_tie = _line("SO1", 1, "Internet", 2, "11.00")
+    landings = [
+        [_line("SO1", 1, "Internet", 2, "10.00"), _line("SO2", None, "Internet", 1, "5.00")],
+        [late_tie, _line("SO2", None, "Internet", 3, "6.00")],   # ambiguous from now on; a revision without a line number
+        [_line("SO1", 1, "Internet", 1, "9.00")],                # older than the tie
+    ]
+    for number, rows in enumerate(landings):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{work}/source/{number}")
+        run_daily_totals(spark, f"{work}/source/*", f"{work}/ckpt", f"{work}/out")
+    assert [(r.sales_amount, r.line_count) for r in daily_totals(spark, f"{work}/out").collect()] == [(Decimal("6.00"), 1)]
+    assert not os.path.exists(f"{work}/ckpt/state")
+
+
 def test_clean_load_sorts_only_what_it_keeps(spark):
     plan = clean_order_lines(spark.createDataFrame(ROWS, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
