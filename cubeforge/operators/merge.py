@@ -82,9 +82,9 @@ def merged_partitions(existing: DataFrame, resolved: DataFrame, met: DataFrame,
     stored_kept = hit.where(F.col("load_ts") > F.col("_b_ts")).select(*CLEAN_COLUMNS)
     winners = batch_new.unionByName(stored_kept)
 
-    touched = hit.select(*PARTITION_COLUMNS).unionByName(winners.select(*PARTITION_COLUMNS)).distinct()
+    touched = cut_lineage(hit.select(*PARTITION_COLUMNS).unionByName(winners.select(*PARTITION_COLUMNS)).distinct())
     untouched_rows = (
-        existing.join(touched, PARTITION_COLUMNS, "left_semi")
+        existing.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")  # one row per partition; the fact stays put
         .join(batch_keys.select(*LINE_KEY), LINE_KEY, "left_anti")
         .select(*CLEAN_COLUMNS)
     )
@@ -134,7 +134,6 @@ def merge_batch(table_path: str, batch_raw: DataFrame, work_dir: str, quarantine
         quarantine = spark.read.parquet(quarantine_path) if quarantine_path else None
         resolved, met = meet_batch(existing, batch_raw)
         content, touched = merged_partitions(existing, resolved, met, quarantine)
-        touched = cut_lineage(touched)
         if quarantine_path:
             newly_rejected(batch_raw, resolved, met).write.mode("overwrite").parquet(f"{work_dir}/rejected")
         touched.write.mode("overwrite").parquet(touched_path)
