@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeforge.llm.tokens import encoder, tokenizer_json
-from cubeforge.llm.words import in_slices, utf8_texts
+from cubeforge.llm.words import in_slices
 from cubeforge.operators.positions import with_position
 from cubeforge.session import cut_lineage
 
@@ -74,8 +74,8 @@ def _pieces(definition: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             rows: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
-                ids = encoder(definition).encode(text) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder(definition).encode_all(batch.column(1))):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))

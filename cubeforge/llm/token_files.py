@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeforge.llm.tokens import encoder, tokenizer_json
-from cubeforge.llm.words import in_slices, utf8_texts
+from cubeforge.llm.words import in_slices
 from cubeforge.session import new_output_dir
 
 _BLOCK_IDS = 1 << 18  # a block closes after so many ids; one document is never split
@@ -75,9 +75,9 @@ def _blocks(definition: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for batch in in_slices(batches):
-            for doc, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder(definition).encode_all(batch.column(1))):
                 docs.append(doc)
-                parts.append(encoder(definition).encode(text) + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 if held >= _BLOCK_IDS:
                     yield close()

@@ -10,6 +10,10 @@ from itertools import islice
 from operator import itemgetter
 from unicodedata import is_normalized, normalize
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Bytes of words remembered per process; beyond that the later half, mostly rare ones, goes.
 _REMEMBERED = 96 << 20
 _BETWEEN_TASKS = 50_000  # words
@@ -45,8 +49,9 @@ class _WordIds(dict):
         self._by_bytes = '"ByteLevel"' in parts and '"add_prefix_space": true' not in parts
 
     def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(_MARKS)
-        if core and core != word and (core.isalpha() or _ends_in_letter(core.decode())):
+        if self._by_bytes and word.isalpha():  # A-Z and a-z only: the most frequent case
+            ids = b"".join([self._packed[token.id] for token in self._model.tokenize(word.lower().decode())])
+        elif (core := word.rstrip(_MARKS)) and core != word and (core.isalpha() or _ends_in_letter(core.decode())):
             ids = self[core] + self[word[len(core):]]
         elif shown := self._by_bytes and _plain(word):
             ids = b"".join([self._packed[token.id] for token in self._model.tokenize(shown)])
@@ -72,8 +77,6 @@ def _ends_in_letter(text: str) -> bool:
 
 def _plain(word: bytes) -> str | None:
     """A word of letters as normalising and splitting leave it; None for others."""
-    if word.isalpha():  # A-Z and a-z only
-        return word.lower().decode()
     text = word.decode()
     lower = text.lower()
     # Python lowers a sigma by its place in the word, the tokenizer does not
@@ -97,9 +100,31 @@ class WordEncoder:
     def vocabulary(self) -> int:
         return self._ids.tokenizer.get_vocab_size(with_added_tokens=True)
 
-    def encode(self, text: bytes) -> bytes:
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of an Arrow column; null is the empty text.
+
+        Arrow numbers the different words first, so that each is looked up once
+        however often it occurs.
+        """
+        self._make_room()
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        if not len(words):
+            return [b""] * len(texts)
+        # One text cut by Python is faster than a Python object from Arrow for each word.
+        different = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary)
+        listed = pc.binary_join(different, "\n")[0].as_buffer().to_pybytes().split(b"\n")
+        ids = pa.array(list(map(self._ids.__getitem__, listed)), pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], "<i8")[split.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends[:-1], ends[1:])]
+
+    def _make_room(self) -> None:
         if self._ids.held > _REMEMBERED:
             self._ids.forget(len(self._ids) // 2)
+
+    def encode(self, text: bytes) -> bytes:
+        self._make_room()
         words = text.split()
         if len(words) < 2:
             return b"".join(map(self._ids.__getitem__, words))

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -153,6 +154,16 @@ def test_every_character_is_encoded_as_by_the_library():
         assert not wrong
 
 
+def test_a_column_of_texts_is_encoded_like_its_texts():
+    own = encoder(tokenizer_json())
+    texts = [None, "", " \t\n ", "one", "  One two,\x0bone ", "a\x1cb\x85c\u2003d", "", "Élan!! (ÉLAN) x", None]
+    library = Tokenizer.from_str(tokenizer_json())
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert own.encode_all(pa.array(texts)) == expected
+    assert own.encode_all(pa.array(texts)[4:7]) == expected[4:7]
+    assert own.encode_all(pa.array(texts)[:3]) == [b""] * 3
+
+
 def test_token_digests_equal_the_library(spark, docs, rows, tmp_path):
     library = Tokenizer.from_str(tokenizer_json())
     marks = [(5000, "क़! ड़. (ਲ਼) 漢字, Élan?", None, None, 1, 2, "x")]
