@@ -52,10 +52,8 @@ CLEAN_COLUMNS = [
 ]
 
 
-# Raw columns the clean fact keeps from a line's latest version.
-KEPT_COLUMNS = [
-    "channel", "order_date", "ship_date", "product_key", "employee_key", "order_quantity", "sales_amount",
-]
+# Raw columns the clean fact keeps from a line's latest version as they are.
+KEPT_COLUMNS = ["ship_date", "product_key", "employee_key", "order_quantity", "sales_amount"]
 
 
 def _payload_columns(raw: DataFrame) -> list[str]:
@@ -76,28 +74,37 @@ def is_valid_line(order_date: Column, channel: Column) -> Column:
     return order_date.isNotNull() & fold_key(channel).isin("internet", "reseller")
 
 
-def line_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def line_versions(raw: DataFrame, extra: Sequence[str] = (), kept: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
     """One row per line key with ``latest`` (struct of ``load_ts``, the row fingerprint
-    ``fp``, the kept columns and ``extra`` of the greatest row at the latest ``load_ts``)
-    and ``lowest`` (the least fingerprint there).  Versions of several loads combine by
-    ``max`` of the one and ``min`` of the other."""
-    kept = [*KEPT_COLUMNS, *extra]
-    # Reduced before the aggregation, whose map side sorts the rows it is given.
-    rows = raw.select(*LINE_KEY, "load_ts", row_fingerprint(_payload_columns(raw)).alias("fp"), *kept)
-    hi = F.max(F.struct("load_ts", "fp", *kept))
-    lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), F.col("fp")))
-    return rows.groupBy(*LINE_KEY).agg(hi.alias("latest"), lo.alias("lowest"))
-
-
-def resolve_line_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    ``fp``, channel, order date, ``kept`` and ``extra`` of the greatest row at the latest
+    ``load_ts``) and ``lowest`` (the least fingerprint there).  Versions of several loads
+    combine by ``max`` of the one and ``min`` of the other."""
+    kept = ["channel", "order_date", *kept, *extra]
+    # Reduced before the aggregation, whose map side sorts the rows it is given: the
+    # fewer and flatter their columns, the less memory a task takes.
+    fingerprint = row_fingerprint(_payload_columns(raw))
+    rows = raw.select(*LINE_KEY, "load_ts", fingerprint["h1"].alias("h1"), fingerprint["h2"].alias("h2"), *kept)
+    hi = F.max(F.struct("load_ts", "h1", "h2", *kept)).alias("hi")
+    lo = F.min(F.struct((-F.unix_micros("load_ts")).alias("neg_ts"), "h1", "h2")).alias("lo")
+
+    def with_fp(found: str, first: str, *rest: str) -> Column:
+        fp = F.struct(F.col(f"{found}.h1"), F.col(f"{found}.h2")).alias("fp")
+        return F.struct(F.col(f"{found}.{first}"), fp, *[F.col(f"{found}.{c}") for c in rest])
+
+    return rows.groupBy(*LINE_KEY).agg(hi, lo).select(
+        *LINE_KEY, with_fp("hi", "load_ts", *kept).alias("latest"), with_fp("lo", "neg_ts").alias("lowest")
+    )
+
+
+def resolve_line_versions(raw: DataFrame, extra: Sequence[str] = (), kept: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
     """One row per line key with its latest version and whether it is usable.
-    ``extra`` names further raw columns to keep.
+    ``extra`` names further raw columns to keep, ``kept`` those of ``KEPT_COLUMNS`` needed.
 
     Columns: the key, ``latest`` (see :func:`line_versions`), ``ambiguous`` (several
     distinct rows share that ``load_ts``) and ``valid`` (the latest row has an order
     date and a known channel).
     """
-    return line_versions(raw, extra).select(
+    return line_versions(raw, extra, kept).select(
         *LINE_KEY,
         "latest",
         (F.col("latest.fp") != F.col("lowest.fp")).alias("ambiguous"),
@@ -105,30 +112,32 @@ def resolve_line_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFram
     )
 
 
-def clean_from_resolved(resolved: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def clean_from_resolved(resolved: DataFrame, extra: Sequence[str] = (), kept: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
     """Clean lines from :func:`resolve_line_versions`, in the fact's columns."""
     order_date = F.col("latest.order_date")
     return resolved.where(~F.col("ambiguous") & F.col("valid")).select(
         *LINE_KEY,
         channel_to_measure_group(F.col("latest.channel")).alias("measure_group"),
         order_date.alias("order_date"),
-        F.col("latest.ship_date").alias("ship_date"),
+        *[F.col(f"latest.{c}").alias(c) for c in kept if c == "ship_date"],
         F.year(order_date).alias("order_year"),
         semester_of(order_date).alias("order_semester"),
-        F.col("latest.product_key").alias("product_key"),
-        F.col("latest.employee_key").alias("employee_key"),
-        F.col("latest.order_quantity").alias("order_quantity"),
-        F.col("latest.sales_amount").alias("sales_amount"),
+        *[F.col(f"latest.{c}").alias(c) for c in kept if c != "ship_date"],
         F.col("latest.load_ts").alias("load_ts"),
         *[F.col(f"latest.{c}").alias(c) for c in extra],
     )
 
 
-def clean_order_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def clean_order_lines(raw: DataFrame, extra: Sequence[str] = (), kept: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
     """The clean sales fact: one row per line key whose latest version is
     unique and valid, with the raw columns in ``extra`` besides its own.  Lazy;
-    nothing is written."""
-    return clean_from_resolved(resolve_line_versions(validate_schema(raw, "order_lines"), extra), extra)
+    nothing is written.
+
+    A query that needs few of ``KEPT_COLUMNS`` names them in ``kept``: the rest are then
+    neither sorted nor shuffled.  The lines are the same.
+    """
+    raw = validate_schema(raw, "order_lines")
+    return clean_from_resolved(resolve_line_versions(raw, extra, kept), extra, kept)
 
 
 def quarantine_order_lines(raw: DataFrame, resolved: DataFrame | None = None) -> DataFrame:

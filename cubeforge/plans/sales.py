@@ -142,7 +142,7 @@ def category_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_grand_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row with every stored measure over the whole cube."""
-    return clean_lines(spark, folder).agg(*line_measures())
+    return clean_lines(spark, folder, ["order_quantity", "sales_amount"]).agg(*line_measures())
 
 
 def category_year_pinned(spark: SparkSession, folder: str, pinned_year: int = PINNED_YEAR) -> DataFrame:

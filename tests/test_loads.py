@@ -124,6 +124,16 @@ def test_clean_load_sorts_only_what_it_keeps(spark):
     assert "sales_amount" in aggregate and "order_comment" not in aggregate
 
 
+def test_clean_load_sorts_only_the_columns_asked_for(spark):
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    few = clean_order_lines(raw, kept=["sales_amount"])
+    plan = few._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aggregate = next(line for line in plan if "Aggregate" in line)
+    assert "sales_amount" in aggregate
+    assert not any(c in aggregate for c in ("ship_date", "product_key", "employee_key", "order_quantity"))
+    assert sorted(few.collect()) == sorted(clean_order_lines(raw).select(*few.columns).collect())
+
+
 def test_merge_empties_a_partition_and_is_not_replayed(spark):
     out = tempfile.mkdtemp(prefix="merge-")
     old = _line("SO1", 1, "Internet", 2, "10.00", order_date=dt.date(2023, 5, 1))
