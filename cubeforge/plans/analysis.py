@@ -70,7 +70,7 @@ def yearly_customers(spark: SparkSession, folder: str) -> DataFrame:
     """
     partition = ["measure_group", "order_year"]
     buyer = F.when(F.col("measure_group") == INTERNET, F.col("customer_key")).otherwise(F.col("reseller_key"))
-    lines = clean_order_lines(load_table(spark, folder, "order_lines"), ["customer_key", "reseller_key"])
+    lines = clean_order_lines(load_table(spark, folder, "order_lines"), ["customer_key", "reseller_key"], kept=[])
     out = new_output_dir(spark, "customer_sketches")
     sketch_keys(lines.select(*partition, buyer.alias("customer")), partition, ["customer"]).write.parquet(out)
     stored = spark.read.parquet(out)
