@@ -132,7 +132,7 @@ def branch_month_sales(spark: SparkSession, folder: str, employee_key: int = BRA
     whose files alone are read."""
     branches = cut_lineage(employee_branches(spark, folder))
     out = new_output_dir(spark, "lines_by_branch")
-    lines = clean_lines(spark, folder).where(F.col("measure_group") == RESELLER)
+    lines = clean_lines(spark, folder, ["employee_key", "sales_amount"]).where(F.col("measure_group") == RESELLER)
     placed = lines.join(branches.select("employee_key", "place"), "employee_key").select(
         "order_year", "order_date", "place", "sales_amount"
     )
